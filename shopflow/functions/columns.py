@@ -99,10 +99,7 @@ def long_key_bytes(key: ColumnOrName) -> Column:
 
 def long_from_key_bytes(key: ColumnOrName) -> Column:
     """Read an 8-byte big-endian two's-complement key back into a long."""
-    h = F.hex(_col(key))
-    unsigned = F.conv(h, 16, 10).cast("decimal(20,0)")
-    signed = F.when(F.substring(h, 1, 1).isin(list("89ABCDEF")), unsigned - F.lit(18446744073709551616).cast("decimal(20,0)")).otherwise(unsigned)
-    return signed.cast("bigint")
+    return F.conv(F.hex(_col(key)), 16, -10).cast("bigint")
 
 
 def utf8_hex(text: ColumnOrName) -> Column:

@@ -49,16 +49,18 @@ def purchase_patterns(df: DataFrame) -> DataFrame:
     )
 
 
-def purchase_rewards(df: DataFrame) -> DataFrame:
+def purchase_rewards(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One reward record per purchase.
 
     The reward identity is the name, so namesakes share it. Both point fields
-    are the truncated purchase total; nothing accumulates here.
+    are the truncated purchase total; nothing accumulates here. Columns in
+    ``keep`` are carried along.
     """
     total = amount()
     points = reward_points(total)
     return df.select(
         *ID_COLUMNS,
+        *keep,
         reward_identity().alias("customerId"),
         total.alias("purchaseTotal"),
         points.alias("totalRewardPoints"),

@@ -56,3 +56,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the shared checkpoint root."""
     return os.path.join(checkpoint_root(spark), "shopflow", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where several branches of one job must see exactly the same rows,
+    and so that a lost executor never forces an expensive step to run again.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
