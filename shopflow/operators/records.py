@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from shopflow.operators.transforms import PURCHASE_COLUMNS, mask_cards
 from shopflow.operators.validate import QUARANTINE, with_reason
 from shopflow.sources.decode import STRICT, decode_payloads
-from shopflow.sources.topic import once_per_record
+from shopflow.sources.topic import once_per_record, spread_for_decoding
 
 POSITION_COLUMNS = ["record_id", "partition", "offset", "ts", "record_key"]
 
 
 def validated(raw: DataFrame, mode: str = QUARANTINE) -> DataFrame:
     """Every delivery decoded strictly and given its rejection reason (no shuffle yet)."""
-    return with_reason(decode_payloads(raw.select(*POSITION_COLUMNS, "value"), STRICT), mode)
+    return with_reason(decode_payloads(spread_for_decoding(raw.select(*POSITION_COLUMNS, "value")), STRICT), mode)
 
 
 def checked_records(raw: DataFrame, mode: str = QUARANTINE) -> DataFrame:

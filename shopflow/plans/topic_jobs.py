@@ -19,7 +19,7 @@ from shopflow.session import fresh_folder
 from shopflow.sinks import destinations
 from shopflow.sinks.encode import COMPACT, LIVE, REWARD_KIND, encode_records
 from shopflow.sources.decode import LENIENT, STATUS_UNDECODABLE, STRICT, decode_payloads, decode_with_fallback as fallback
-from shopflow.sources.topic import once_per_record, read_topic
+from shopflow.sources.topic import once_per_record, read_topic, spread_for_decoding
 
 DECODED_COLUMNS = ["record_id", "record_key", "status", *PURCHASE_FIELDS]
 
@@ -30,7 +30,7 @@ def source_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _decoded(spark: SparkSession, tables_dir: str, dialect: str) -> DataFrame:
-    raw = read_topic(spark, tables_dir).select("record_id", "record_key", "value")
+    raw = spread_for_decoding(read_topic(spark, tables_dir).select("record_id", "record_key", "value"))
     return once_per_record(decode_payloads(raw, dialect)).select(*DECODED_COLUMNS)
 
 
@@ -46,7 +46,7 @@ def decode_json_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_with_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strict decoding, retried with the tolerant dialect only where strict says undecodable."""
-    raw = read_topic(spark, tables_dir).select("record_id", "record_key", "value")
+    raw = spread_for_decoding(read_topic(spark, tables_dir).select("record_id", "record_key", "value"))
     return once_per_record(fallback(raw)).select("record_id", "record_key", "status", "dialect", *PURCHASE_FIELDS)
 
 
@@ -85,7 +85,7 @@ def recovered_purchases(raw: DataFrame) -> DataFrame:
     They come out as masked purchases with their position, ready for the
     same destinations as fresh records.
     """
-    strict = decode_payloads(raw.select(*POSITION_COLUMNS, "value"), STRICT, keep_payload=True)
+    strict = decode_payloads(spread_for_decoding(raw.select(*POSITION_COLUMNS, "value")), STRICT, keep_payload=True)
     strict = once_per_record(strict.select(*POSITION_COLUMNS, "value", "status"))
     undecodable = strict.filter(F.col("status") == STATUS_UNDECODABLE).select(*POSITION_COLUMNS, "value")
     lenient = once_per_record(with_reason(decode_payloads(undecodable, LENIENT)).transform(mask_cards))
@@ -113,7 +113,7 @@ def replay_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unknown_field_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-level payload field names outside the purchase schema, with the records carrying each."""
-    raw = read_topic(spark, tables_dir).select("record_id", "value")
+    raw = spread_for_decoding(read_topic(spark, tables_dir).select("record_id", "value"))
     keys = F.map_keys(F.try_variant_get(F.try_parse_json("value"), "$", "map<string,variant>"))
     unknown = F.array_except(keys, F.array(*[F.lit(f) for f in PURCHASE_FIELDS]))
     return (

@@ -41,38 +41,12 @@ US_DATE_TIME_PATTERN = "MMM d, yyyy h:mm:ss a"
 INTEGER_TEXT = r"^-?\d+$"
 NUMERIC_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
-# Tokens of a JSON text: double-quoted strings, single-quoted strings, runs of
-# anything else, and a lone quote (which keeps broken text broken).
-_JSON_TOKENS = r""""(?:[^"\\]|\\.)*"|'(?:[^'\\]|\\.)*'|[^"']+|["']"""
-_UNESCAPED_DOUBLE_QUOTE = r'(?<!\\)((?:\\\\)*)"'
-_ESCAPED_SINGLE_QUOTE = r"(?<!\\)((?:\\\\)*)\\'"
+# The JSON literal null, with JSON whitespace around it.
+_JSON_NULL = r"^[ \t\r\n]*null[ \t\r\n]*$"
 # Epoch milliseconds beyond this cannot be held as a timestamp.
 _MAX_EPOCH_MS = 9_000_000_000_000_000
 
 
-def _single_to_double_quoted(token: Column) -> Column:
-    inner = token.substr(F.lit(2), F.length(token) - 2)
-    inner = F.regexp_replace(inner, _UNESCAPED_DOUBLE_QUOTE, r'$1\\"')
-    inner = F.regexp_replace(inner, _ESCAPED_SINGLE_QUOTE, "$1'")
-    return F.concat(F.lit('"'), inner, F.lit('"'))
-
-
-def standard_json_text(value: Column) -> Column:
-    """Rewrite single-quoted names and strings as standard double-quoted JSON.
-
-    Double-quoted strings and everything outside strings are kept as they
-    are, so a payload that was already standard JSON is unchanged.
-    """
-    tokens = F.regexp_extract_all(value, F.lit(_JSON_TOKENS), 0)
-    rewritten = F.transform(
-        tokens,
-        lambda t: F.when(
-            t.startswith("'") & (F.length(t) >= 2) & t.endswith("'"), _single_to_double_quoted(t)
-        ).otherwise(t),
-    )
-    return F.when(F.instr(value, "'") > 0, F.array_join(rewritten, "")).otherwise(value)
-
-
 def _is_numeric(kind: Column) -> Column:
     return kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
 
@@ -81,14 +55,6 @@ def _absent(kind: Column) -> Column:
     return kind.isNull() | (kind == "VOID")
 
 
-def _text_field(fv: Column, kind: Column) -> tuple[Column, Column]:
-    """Text from a string, a number (its text) or a boolean; objects and arrays are errors."""
-    ok_kind = (kind == "STRING") | _is_numeric(kind) | (kind == "BOOLEAN")
-    value = F.when(ok_kind, F.try_variant_get(fv, "$", "string"))
-    bad = ~_absent(kind) & ~ok_kind
-    return value, bad
-
-
 def _quantity_field(fv: Column, kind: Column, dialect: str) -> tuple[Column, Column]:
     as_text = F.try_variant_get(fv, "$", "string")
     from_text = F.when(as_text.rlike(INTEGER_TEXT), as_text.try_cast("int"))
@@ -159,34 +125,57 @@ def decode_payloads(
     if dialect not in (STRICT, LENIENT):
         raise ValueError(f"unknown dialect {dialect!r}")
     raw = F.col(value)
-    text = raw if dialect == STRICT else standard_json_text(raw)
     names = [f.name for f in schema.fields]
     keep = [c for c in df.columns if c != value or keep_payload]
 
-    # Each stage is its own projection, so every field's variant and type are
-    # computed once and the generated code stays small.
-    staged = df.withColumn("_v", F.try_parse_json(text))
-    v = F.col("_v")
+    # One JSON pass reads text fields as strings (a number gives its text)
+    # and the other fields as variants, whose JSON type decides how they are
+    # read (text "2" and number 2 differ). Malformed text lands in the
+    # corrupt-record column. Single quotes are only allowed by the tolerant
+    # dialect, NaN by neither.
+    options = {
+        "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": "_corrupt",
+        "allowSingleQuotes": "true" if dialect == LENIENT else "false",
+        "allowNonNumericNumbers": "false",
+    }
+    text_names = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
+    typed = [f for f in schema.fields if not isinstance(f.dataType, StringType)]
+    wire = ",".join(f"`{n}`:{'string' if n in text_names else 'variant'}" for n in names)
+    staged = df.withColumn("_s", F.from_json(raw, f"struct<{wire},_corrupt:string>", options))
+    keys = F.json_object_keys(raw) if dialect == STRICT else F.lit(None).cast("array<string>")
     staged = staged.select(
         *df.columns,
-        F.is_variant_null(v).alias("_null"),
-        v.isNull().alias("_unparsed"),
-        F.map_keys(F.try_variant_get(v, "$", "map<string,variant>")).alias("_keys"),
-        *[F.variant_get(v, f"$.{n}", "variant").alias(f"_f_{n}") for n in names],
+        (raw.isNull() | raw.rlike(_JSON_NULL)).alias("_null"),
+        (F.col("_s").isNull() | F.col("_s._corrupt").isNotNull()).alias("_unparsed"),
+        keys.alias("_keys"),
+        *[F.col(f"_s.`{n}`").alias(f"_x_{n}") for n in text_names],
+        *[F.col(f"_s.`{f.name}`").alias(f"_f_{f.name}") for f in typed],
     )
+    # An object or array given to a text field reads as its JSON text, which
+    # starts with '{' or '['; only such rows are parsed again to see the type.
+    looks_nested = [F.col(f"_x_{n}").startswith("{") | F.col(f"_x_{n}").startswith("[") for n in text_names]
+    suspicious = F.lit(False)
+    for flag in looks_nested:
+        suspicious = suspicious | F.coalesce(flag, F.lit(False))
+    probe_wire = "struct<" + ",".join(f"`{n}`:variant" for n in text_names) + ">"
     staged = staged.select(
         *df.columns, "_null", "_unparsed", "_keys",
-        *[F.col(f"_f_{n}") for n in names],
-        *[F.schema_of_variant(F.col(f"_f_{n}")).alias(f"_k_{n}") for n in names],
+        *[F.col(f"_x_{n}") for n in text_names],
+        *[F.col(f"_f_{f.name}") for f in typed],
+        *[F.schema_of_variant(F.col(f"_f_{f.name}")).alias(f"_k_{f.name}") for f in typed],
+        F.when(suspicious, F.from_json(raw, probe_wire, options)).alias("_probe"),
     )
 
-    values = []
+    values = [F.col(f"_x_{n}") for n in text_names]
     flags = []
-    for field in schema.fields:
+    for n in text_names:
+        kind = F.schema_of_variant(F.col(f"_probe.`{n}`"))
+        nested = F.col("_probe").isNotNull() & (kind.startswith("OBJECT") | kind.startswith("ARRAY"))
+        flags.append(F.coalesce(nested, F.lit(False)).alias(f"_b_{n}"))
+    for field in typed:
         fv, kind = F.col(f"_f_{field.name}"), F.col(f"_k_{field.name}")
-        if isinstance(field.dataType, StringType):
-            col, bad = _text_field(fv, kind)
-        elif isinstance(field.dataType, IntegerType):
+        if isinstance(field.dataType, IntegerType):
             col, bad = _quantity_field(fv, kind, dialect)
         elif isinstance(field.dataType, DoubleType):
             col, bad = _price_field(fv, kind)
@@ -205,8 +194,8 @@ def decode_payloads(
         known = F.array(*[F.lit(n) for n in names])
         any_bad = any_bad | (F.size(F.array_except(F.col("_keys"), known)) > 0)
     status = (
-        F.when(raw.isNull() | F.col("_null"), F.lit(STATUS_NULL))
-        .when(F.col("_unparsed") | F.col("_keys").isNull(), F.lit(STATUS_UNDECODABLE))
+        F.when(F.col("_null"), F.lit(STATUS_NULL))
+        .when(F.col("_unparsed"), F.lit(STATUS_UNDECODABLE))
         .when(any_bad, F.lit(STATUS_UNDECODABLE))
         .otherwise(F.lit(STATUS_OK))
     )

@@ -65,3 +65,19 @@ def once_per_record(df: DataFrame) -> DataFrame:
     ``record_id`` carries only those.
     """
     return df.dropDuplicates(["record_id"])
+
+
+def spread_for_decoding(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores before CPU-heavy decoding.
+
+    A scan of few, unsplittable files (one Parquet row group each) yields
+    fewer partitions than there are cores; such a scan is redistributed
+    round-robin. A scan that already has enough partitions, as a large table
+    always does, is returned unchanged and costs no shuffle.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
