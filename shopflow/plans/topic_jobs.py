@@ -165,3 +165,22 @@ def reread_reward_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     rewards = encode_records(_accepted(spark, tables_dir), LIVE).filter(F.col("kind") == REWARD_KIND)
     decoded = decode_payloads(rewards.select("record_id", "payload"), STRICT, value="payload", schema=REWARD)
     return decoded.select("record_id", *[f.name for f in REWARD.fields])
+
+
+def quarantine_rate_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition and UTC day of broker time: records, rejected records and their share.
+
+    A partition or a day whose producer sends bad payloads stands out by its
+    rejected share.
+    """
+    from shopflow.functions import utc_day
+
+    records = once_per_record(validated(read_topic(spark, tables_dir)).select("record_id", "partition", "ts", "reason"))
+    return (
+        records.groupBy("partition", utc_day("ts").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count("reason").alias("rejected"),
+        )
+        .withColumn("rejected_share", F.col("rejected") / F.col("records"))
+    )

@@ -75,3 +75,12 @@ def test_top_items_are_the_most_purchased(spark, sf_dir):
     for r in top:
         assert abs(r["purchases"] - exact_by_item[r["item"]]) <= math.ceil(0.001 * n)
         assert exact_by_item[r["item"]] >= tenth - 0.002 * n
+
+
+def test_quarantine_rate_adds_up(spark, sf_dir):
+    rates = topic_jobs.quarantine_rate_by_partition(spark, sf_dir)
+    totals = rates.agg(F.sum("records").alias("n"), F.sum("rejected").alias("r")).first()
+    reasons = topic_jobs.validate_purchases(spark, sf_dir)
+    assert totals["n"] == reasons.count()
+    assert totals["r"] == reasons.filter(F.col("reason").isNotNull()).count()
+    assert rates.filter((F.col("rejected_share") < 0) | (F.col("rejected_share") > 1)).count() == 0
