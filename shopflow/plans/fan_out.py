@@ -11,13 +11,14 @@ a retried batch leaves one copy.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators.records import accepted_purchases, checked_records, rejected_records
 from shopflow.schemas import PURCHASE_FIELDS
-from shopflow.session import fresh_folder
+from shopflow.session import fresh_folder, reliable_checkpoint
 from shopflow.sinks import destinations as d
 from shopflow.sources.topic import read_topic
 
@@ -31,24 +32,41 @@ PURCHASE_WIRE = (
 )
 
 
+def run_writes(writes: list) -> None:
+    """Run independent writes of one staged batch as concurrent Spark jobs and wait for all of them."""
+    with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
+        for future in [pool.submit(w) for w in writes]:
+            future.result()
+
+
+def accepted_writes(accepted: DataFrame, root: str, batch_id: int, trace: bool = True, trace_format: str = "parquet") -> list:
+    """The writes of a batch of accepted, masked purchases: topic outputs, audit table and trace."""
+    writes = [
+        lambda: d.write_outputs(accepted, root, batch_id),
+        lambda: d.write_audit(accepted, root, batch_id),
+    ]
+    if trace:
+        writes.append(lambda: d.write_trace(accepted, root, batch_id, trace_format))
+    return writes
+
+
 def write_accepted(accepted: DataFrame, root: str, batch_id: int, trace: bool = True, trace_format: str = "parquet") -> None:
     """Write a batch of accepted, masked purchases to all six destinations (and the trace)."""
-    for name in (d.PATTERNS, d.REWARDS, d.PURCHASES, d.DEPARTMENTS, d.AUDIT):
-        d.write_destination(accepted, root, name, batch_id)
-    if trace:
-        d.write_trace(accepted, root, batch_id, trace_format)
+    run_writes(accepted_writes(accepted, root, batch_id, trace, trace_format))
 
 
-def run_fan_out(raw: DataFrame, root: str, batch_id: int = 0, trace_format: str = "parquet", staged: bool = True) -> DataFrame:
+def run_fan_out(raw: DataFrame, root: str, batch_id: int = 0, trace_format: str = "parquet") -> DataFrame:
     """Run the purchase job over raw topic records and return the checked batch.
 
+    The checked batch is checkpointed once; then the topic outputs, the audit
+    table, the trace and the quarantine are written from it concurrently.
     Rejected records go to the quarantine only; accepted ones to every
     destination.
     """
-    checked = checked_records(raw)
-    checked = checked.checkpoint() if staged else checked.persist()
-    write_accepted(accepted_purchases(checked), root, batch_id, True, trace_format)
-    d.write_quarantine(rejected_records(checked), root, batch_id)
+    checked = reliable_checkpoint(checked_records(raw))
+    writes = accepted_writes(accepted_purchases(checked), root, batch_id, True, trace_format)
+    writes.append(lambda: d.write_quarantine(rejected_records(checked), root, batch_id))
+    run_writes(writes)
     return checked
 
 

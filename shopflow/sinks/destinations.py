@@ -1,14 +1,15 @@
 """The destinations accepted purchases fan out to, written as tables of broker-style records.
 
-Each destination is a Parquet table of ``(record_id, key, value)`` with the key
-bytes a broker would receive and the JSON payload, partitioned by
-``batch_id``. A batch is written with dynamic partition overwrite, so a
+The five topic destinations are ``destination`` partitions of one Parquet
+``outputs`` table of ``(record_id, key, value)``, with the key bytes a broker
+would receive and the JSON payload, partitioned by ``batch_id`` as well, so a
+batch writes all five in one job. A batch is written with dynamic partition overwrite, so a
 retried or replayed batch replaces its own partition and leaves one copy,
 while other batches are untouched.
 
 Destinations: ``patterns``, ``rewards``, ``purchases`` (key: 8-byte purchase
-time), ``coffee`` and ``electronics`` (one ``departments`` table partitioned by
-route), and ``audit`` (a table of the audit columns). Rejected records go to
+time), ``coffee`` and ``electronics``, and ``audit`` (a table of the audit
+columns). Rejected records go to
 ``quarantine`` with their position and reason only, and ``trace`` holds the
 labelled trace rows.
 """
@@ -20,10 +21,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.functions import epoch_millis, long_from_key_bytes, long_key_bytes, price_above, utf8_hex
+from shopflow.functions import amount, epoch_millis, long_from_key_bytes, long_key_bytes, price_above, reward_identity, reward_points
 from shopflow.operators import transforms
-from shopflow.schemas import PATTERN_FIELDS
-from shopflow.sinks.encode import LIVE, audit_payload, payload, purchase_payload, reward_payload_fields
+from shopflow.sinks.encode import LIVE, audit_payload, payload_of, purchase_payload
 
 PATTERNS = "patterns"
 REWARDS = "rewards"
@@ -33,6 +33,9 @@ ELECTRONICS = "electronics"
 AUDIT = "audit"
 DESTINATIONS = [PATTERNS, REWARDS, PURCHASES, COFFEE, ELECTRONICS, AUDIT]
 DEPARTMENTS = "departments"
+TOPIC_DESTINATIONS = (PATTERNS, REWARDS, PURCHASES, COFFEE, ELECTRONICS)
+# The five topic destinations are partitions of one outputs table.
+OUTPUTS = "outputs"
 QUARANTINE = "quarantine"
 TRACE = "trace"
 
@@ -50,32 +53,59 @@ def _string_key() -> F.Column:
     return F.encode(F.col("record_key"), "UTF-8")
 
 
-def pattern_records(accepted: DataFrame) -> DataFrame:
-    """Pattern records under the input key."""
-    return accepted.transform(transforms.purchase_patterns).select(
-        "record_id", _string_key().alias("key"), payload(PATTERN_FIELDS, LIVE).alias("value")
-    )
-
-
-def reward_records(accepted: DataFrame) -> DataFrame:
-    """Reward records under the input key, not the customer."""
-    return accepted.transform(transforms.purchase_rewards).select(
-        "record_id", _string_key().alias("key"), payload(reward_payload_fields(LIVE), LIVE).alias("value")
-    )
-
-
-def purchase_records(accepted: DataFrame, threshold: float = transforms.PRICE_THRESHOLD) -> DataFrame:
-    """High-price purchases keyed by purchase time as 8 big-endian bytes."""
-    return accepted.filter(price_above("price", threshold)).select(
-        "record_id", long_key_bytes(epoch_millis("purchaseDate")).alias("key"), purchase_payload(LIVE).alias("value")
-    )
-
+def output_records(
+    accepted: DataFrame,
+    names: tuple[str, ...] = (PATTERNS, REWARDS, PURCHASES, COFFEE, ELECTRONICS),
+    threshold: float = transforms.PRICE_THRESHOLD,
+) -> DataFrame:
+    """The topic outputs of accepted, masked purchases: ``(destination, record_id, key, value)``.
 
-def department_records(accepted: DataFrame) -> DataFrame:
-    """Routed purchases under the input key, with their route."""
-    return accepted.transform(transforms.route_by_department).select(
-        "route", "record_id", _string_key().alias("key"), purchase_payload(LIVE).alias("value")
-    )
+    One pass over the purchases: each gives its pattern and reward records,
+    its high-price record when the unit price is above the threshold, and its
+    department record when a route matches. Keys are the bytes a broker
+    receives: the UTF-8 input key, or the purchase time as 8 big-endian bytes.
+    """
+    total = amount()
+    points = reward_points(total)
+    route = transforms.route_column()
+    purchase = purchase_payload(LIVE)
+    frames = {
+        PATTERNS: F.struct(
+            F.lit(PATTERNS).alias("destination"),
+            _string_key().alias("key"),
+            payload_of(
+                [("zipCode", F.col("zipCode")), ("item", F.col("itemPurchased")), ("date", F.col("purchaseDate")), ("amount", total)],
+                LIVE,
+            ).alias("value"),
+        ),
+        REWARDS: F.struct(
+            F.lit(REWARDS).alias("destination"),
+            _string_key().alias("key"),
+            payload_of(
+                [
+                    ("customerId", reward_identity()),
+                    ("purchaseTotal", total),
+                    ("totalRewardPoints", points),
+                    ("currentRewardPoints", points),
+                ],
+                LIVE,
+            ).alias("value"),
+        ),
+        PURCHASES: F.when(
+            price_above("price", threshold),
+            F.struct(
+                F.lit(PURCHASES).alias("destination"),
+                long_key_bytes(epoch_millis("purchaseDate")).alias("key"),
+                purchase.alias("value"),
+            ),
+        ),
+        COFFEE: F.when(route == COFFEE, F.struct(F.lit(COFFEE).alias("destination"), _string_key().alias("key"), purchase.alias("value"))),
+        ELECTRONICS: F.when(
+            route == ELECTRONICS, F.struct(F.lit(ELECTRONICS).alias("destination"), _string_key().alias("key"), purchase.alias("value"))
+        ),
+    }
+    exploded = accepted.select("record_id", F.explode(F.array(*[frames[n] for n in names])).alias("f"))
+    return exploded.filter(F.col("f").isNotNull()).select("f.destination", "record_id", "f.key", "f.value")
 
 
 def audit_records(accepted: DataFrame, employee: str = transforms.AUDITED_EMPLOYEE) -> DataFrame:
@@ -100,24 +130,23 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str
     )
 
 
-def destination_path(root: str, name: str) -> str:
-    if name in (COFFEE, ELECTRONICS):
-        name = DEPARTMENTS
-    return os.path.join(root, name)
+def write_outputs(accepted: DataFrame, root: str, batch_id: int, names: tuple[str, ...] = TOPIC_DESTINATIONS) -> None:
+    """Write a batch's topic outputs in one job, one ``destination`` partition each."""
+    write_batch(output_records(accepted, names), os.path.join(root, OUTPUTS), batch_id, ("destination",))
+
+
+def write_audit(accepted: DataFrame, root: str, batch_id: int) -> None:
+    write_batch(audit_records(accepted), os.path.join(root, AUDIT), batch_id)
 
 
 def write_destination(accepted: DataFrame, root: str, name: str, batch_id: int) -> None:
     """Write one destination's records of a batch of accepted, masked purchases."""
-    if name == PATTERNS:
-        write_batch(pattern_records(accepted), destination_path(root, name), batch_id)
-    elif name == REWARDS:
-        write_batch(reward_records(accepted), destination_path(root, name), batch_id)
-    elif name == PURCHASES:
-        write_batch(purchase_records(accepted), destination_path(root, name), batch_id)
-    elif name in (COFFEE, ELECTRONICS, DEPARTMENTS):
-        write_batch(department_records(accepted), destination_path(root, DEPARTMENTS), batch_id, ("route",))
-    elif name == AUDIT:
-        write_batch(audit_records(accepted), destination_path(root, name), batch_id)
+    if name == AUDIT:
+        write_audit(accepted, root, batch_id)
+    elif name == DEPARTMENTS:
+        write_outputs(accepted, root, batch_id, (COFFEE, ELECTRONICS))
+    elif name in TOPIC_DESTINATIONS:
+        write_outputs(accepted, root, batch_id, (name,))
     else:
         raise ValueError(f"unknown destination {name!r}")
 
@@ -126,59 +155,51 @@ def write_quarantine(rejected: DataFrame, root: str, batch_id: int) -> None:
     write_batch(quarantine_records(rejected), os.path.join(root, QUARANTINE), batch_id)
 
 
+OUTPUTS_SCHEMA = "record_id bigint, key binary, value string, destination string, batch_id bigint"
+AUDIT_SCHEMA = "record_id bigint, purchaseDate timestamp, employeeId string, itemPurchased string, batch_id bigint"
+
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_destination(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A destination read back: every record written to it, over all batches."""
-    df = spark.read.parquet(destination_path(root, name))
-    if name in (COFFEE, ELECTRONICS):
-        df = df.filter(F.col("route") == name)
-    return df
+    if name == AUDIT:
+        return _read(spark, os.path.join(root, AUDIT), AUDIT_SCHEMA)
+    outputs = _read(spark, os.path.join(root, OUTPUTS), OUTPUTS_SCHEMA)
+    if name == DEPARTMENTS:
+        return outputs.filter(F.col("destination").isin(COFFEE, ELECTRONICS)).withColumn("route", F.col("destination"))
+    return outputs.filter(F.col("destination") == name)
 
 
-def _text_key(name: str) -> F.Column:
-    if name == PURCHASES:
-        return long_from_key_bytes("key").cast("string")
-    return F.col("key").cast("string")
+def _text_key() -> F.Column:
+    return F.when(F.col("destination") == PURCHASES, long_from_key_bytes("key").cast("string")).otherwise(F.col("key").cast("string"))
 
 
-def written_records(spark: SparkSession, root: str, names: list[str] = DESTINATIONS) -> DataFrame:
+def written_records(spark: SparkSession, root: str) -> DataFrame:
     """All written output records as ``(destination, record_id, key, value)``.
 
     ``key`` is the input key as text, the purchase time in epoch milliseconds
     as decimal text for ``purchases``, and null for ``audit``, whose value is
     the JSON of its three columns.
     """
-    parts = []
-    for name in names:
-        df = read_destination(spark, root, name)
-        if name == AUDIT:
-            part = df.select(
-                F.lit(name).alias("destination"), "record_id", F.lit(None).cast("string").alias("key"), audit_payload(LIVE).alias("value")
-            )
-        else:
-            part = df.select(F.lit(name).alias("destination"), "record_id", _text_key(name).alias("key"), "value")
-        parts.append(part)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    outputs = _read(spark, os.path.join(root, OUTPUTS), OUTPUTS_SCHEMA).select(
+        "destination", "record_id", _text_key().alias("key"), "value"
+    )
+    audit = _read(spark, os.path.join(root, AUDIT), AUDIT_SCHEMA).select(
+        F.lit(AUDIT).alias("destination"), "record_id", F.lit(None).cast("string").alias("key"), audit_payload(LIVE).alias("value")
+    )
+    return outputs.unionByName(audit)
 
 
 def topic_frames(accepted: DataFrame) -> DataFrame:
     """The ``(topic, record_id, key_hex, value)`` frames of the five topic outputs.
 
-    Write them with ``.write.format("kafka")`` after renaming to ``topic``,
-    ``key`` and ``value``; here the key bytes are shown as upper-case hex.
+    Write them with ``kafka_frames`` and ``.write.format("kafka")``; here the
+    key bytes are shown as upper-case hex.
     """
-    frames = [
-        pattern_records(accepted).select(F.lit(PATTERNS).alias("topic"), "record_id", "key", "value"),
-        reward_records(accepted).select(F.lit(REWARDS).alias("topic"), "record_id", "key", "value"),
-        purchase_records(accepted).select(F.lit(PURCHASES).alias("topic"), "record_id", "key", "value"),
-        department_records(accepted).select(F.col("route").alias("topic"), "record_id", "key", "value"),
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.select("topic", "record_id", F.hex("key").alias("key_hex"), "value")
+    return output_records(accepted).select(F.col("destination").alias("topic"), "record_id", F.hex("key").alias("key_hex"), "value")
 
 
 def kafka_frames(accepted: DataFrame) -> DataFrame:
@@ -189,24 +210,11 @@ def kafka_frames(accepted: DataFrame) -> DataFrame:
 
 def trace_records(accepted: DataFrame) -> DataFrame:
     """The labelled trace: ``(label, record_id, key, value)`` of the five traced outputs."""
-    string_key = F.col("key").cast("string")
-    parts = [
-        pattern_records(accepted).select(F.lit(TRACE_LABELS[PATTERNS]).alias("label"), "record_id", string_key.alias("key"), "value"),
-        reward_records(accepted).select(F.lit(TRACE_LABELS[REWARDS]).alias("label"), "record_id", string_key.alias("key"), "value"),
-        purchase_records(accepted).select(
-            F.lit(TRACE_LABELS[PURCHASES]).alias("label"), "record_id", long_from_key_bytes("key").cast("string").alias("key"), "value"
-        ),
-        department_records(accepted).select(
-            F.when(F.col("route") == COFFEE, F.lit(TRACE_LABELS[COFFEE])).otherwise(F.lit(TRACE_LABELS[ELECTRONICS])).alias("label"),
-            "record_id",
-            string_key.alias("key"),
-            "value",
-        ),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    label = None
+    for name, text in TRACE_LABELS.items():
+        cond = F.col("destination") == name
+        label = F.when(cond, F.lit(text)) if label is None else label.when(cond, F.lit(text))
+    return output_records(accepted).select(label.alias("label"), "record_id", _text_key().alias("key"), "value")
 
 
 def write_trace(accepted: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
@@ -219,6 +227,3 @@ def print_trace(accepted: DataFrame, rows: int = 20) -> None:
     trace_records(accepted).show(rows, truncate=False)
 
 
-def key_hex_of(name: str) -> F.Column:
-    """Upper-case hex of a destination's key bytes."""
-    return F.hex("key") if name == PURCHASES else utf8_hex(F.col("key").cast("string"))

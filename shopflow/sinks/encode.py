@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.functions import epoch_millis
-from shopflow.operators import transforms
-from shopflow.schemas import AUDIT_FIELDS, PATTERN_FIELDS, PURCHASE_FIELDS, REWARD_FIELDS
+from shopflow.functions import amount, epoch_millis, reward_identity, reward_points
+from shopflow.schemas import AUDIT_FIELDS, PURCHASE_FIELDS, REWARD_FIELDS
 
 LIVE = "live"
 COMPACT = "compact"
@@ -53,17 +52,20 @@ def us_date_text(ts: Column) -> Column:
     )
 
 
-def _field(name: str, dialect: str) -> Column:
-    c = F.col(name)
-    if name in _DATE_FIELDS:
-        c = epoch_millis(c) if dialect == LIVE else us_date_text(c)
-    return c.alias(name)
-
-
 def payload(fields: list[str], dialect: str = LIVE) -> Column:
     """A JSON object of the given columns in the chosen dialect."""
+    return payload_of([(f, F.col(f)) for f in fields], dialect)
+
+
+def payload_of(fields: list[tuple[str, Column]], dialect: str = LIVE) -> Column:
+    """A JSON object of named expressions in the chosen dialect; date fields follow the dialect."""
     options = {"ignoreNullFields": "false"} if dialect == LIVE else {"ignoreNullFields": "true"}
-    return F.to_json(F.struct(*[_field(f, dialect) for f in fields]), options)
+    cols = []
+    for name, c in fields:
+        if name in _DATE_FIELDS:
+            c = epoch_millis(c) if dialect == LIVE else us_date_text(c)
+        cols.append(c.alias(name))
+    return F.to_json(F.struct(*cols), options)
 
 
 def purchase_payload(dialect: str = LIVE) -> Column:
@@ -80,13 +82,19 @@ def reward_payload_fields(dialect: str = LIVE) -> list[str]:
 
 
 def encode_records(purchases: DataFrame, dialect: str = LIVE) -> DataFrame:
-    """One payload per purchase and kind: the purchase, its pattern record and its reward record."""
-    base = purchases.select("record_id", *transforms.PURCHASE_COLUMNS[1:])
-    purchase = base.select("record_id", F.lit(PURCHASE_KIND).alias("kind"), purchase_payload(dialect).alias("payload"))
-    pattern = base.transform(transforms.purchase_patterns).select(
-        "record_id", F.lit(PATTERN_KIND).alias("kind"), payload(PATTERN_FIELDS, dialect).alias("payload")
-    )
-    reward = base.transform(transforms.purchase_rewards).select(
-        "record_id", F.lit(REWARD_KIND).alias("kind"), payload(reward_payload_fields(dialect), dialect).alias("payload")
+    """One payload per purchase and kind: the purchase, its pattern record and its reward record.
+
+    All three come from one pass over the purchases.
+    """
+    total = amount()
+    points = reward_points(total)
+    pattern = [("zipCode", F.col("zipCode")), ("item", F.col("itemPurchased")), ("date", F.col("purchaseDate")), ("amount", total)]
+    reward = [("customerId", reward_identity()), ("purchaseTotal", total), ("totalRewardPoints", points), ("currentRewardPoints", points)]
+    if dialect == COMPACT:
+        reward.append(("daysFromLastPurchase", F.lit(0)))
+    kinds = F.array(
+        F.struct(F.lit(PURCHASE_KIND).alias("kind"), purchase_payload(dialect).alias("payload")),
+        F.struct(F.lit(PATTERN_KIND).alias("kind"), payload_of(pattern, dialect).alias("payload")),
+        F.struct(F.lit(REWARD_KIND).alias("kind"), payload_of(reward, dialect).alias("payload")),
     )
-    return purchase.unionByName(pattern).unionByName(reward)
+    return purchases.select("record_id", F.explode(kinds).alias("e")).select("record_id", "e.kind", "e.payload")
