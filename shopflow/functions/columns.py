@@ -78,7 +78,12 @@ def equals_ignore_case(c: ColumnOrName, text: str) -> Column:
 
     Two characters match when their upper-case or lower-case forms match, so
     the dotless 'ı' matches 'i'. Nothing is trimmed and null never matches.
+    A text without letters (such as an employee id) has no other case forms,
+    so it is compared with plain equality, which Spark pushes down to the
+    Parquet scan.
     """
+    if text.isascii() and not any(ch.isalpha() for ch in text):
+        return _col(c) == F.lit(text)
     return _col(c).rlike("(?iu)\\A" + _java_regex_quote(text) + "\\z")
 
 
