@@ -8,7 +8,6 @@ by the tests as a cross-check.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopflow.operators import reports, transforms
 from shopflow.schemas import PURCHASE_FIELDS

@@ -204,8 +204,23 @@ def topic_frames(accepted: DataFrame) -> DataFrame:
 
 def kafka_frames(accepted: DataFrame) -> DataFrame:
     """The frames in the layout Spark's Kafka sink expects: ``topic``, binary ``key`` and ``value``."""
-    frames = topic_frames(accepted)
-    return frames.select("topic", F.unhex("key_hex").alias("key"), F.encode("value", "UTF-8").alias("value"))
+    frames = output_records(accepted)
+    return frames.select(F.col("destination").alias("topic"), "key", F.encode("value", "UTF-8").alias("value"))
+
+
+def write_kafka(accepted: DataFrame, bootstrap_servers: str, **options: str) -> None:
+    """Send a batch's five topic outputs to a Kafka broker, each frame to its own topic.
+
+    Delivery is at least once, as with any Kafka producer; needs the Spark
+    Kafka connector on the classpath.
+    """
+    (
+        kafka_frames(accepted)
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .options(**options)
+        .save()
+    )
 
 
 def trace_records(accepted: DataFrame) -> DataFrame:
@@ -217,8 +232,11 @@ def trace_records(accepted: DataFrame) -> DataFrame:
     return output_records(accepted).select(label.alias("label"), "record_id", _text_key().alias("key"), "value")
 
 
-def write_trace(accepted: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write the labelled trace of a batch to files of the chosen format."""
+def write_trace(accepted: DataFrame, root: str, batch_id: int, fmt: str = "parquet", console_rows: int = 20) -> None:
+    """Write the labelled trace of a batch to files of the chosen format, or print it with ``console``."""
+    if fmt == "console":
+        print_trace(accepted, console_rows)
+        return
     write_batch(trace_records(accepted), os.path.join(root, TRACE), batch_id, ("label",), fmt)
 
 

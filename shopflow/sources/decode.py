@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructType, TimestampType
 
-from shopflow.schemas import PURCHASE, PURCHASE_FIELDS, PURCHASE_TEXT_FIELDS
+from shopflow.schemas import PURCHASE, PURCHASE_FIELDS
 
 STRICT = "strict"
 LENIENT = "lenient"

@@ -84,3 +84,17 @@ def test_quarantine_rate_adds_up(spark, sf_dir):
     assert totals["n"] == reasons.count()
     assert totals["r"] == reasons.filter(F.col("reason").isNotNull()).count()
     assert rates.filter((F.col("rejected_share") < 0) | (F.col("rejected_share") > 1)).count() == 0
+
+
+def test_kafka_frames_layout(spark, sf_dir):
+    from shopflow.operators.records import accepted_purchases, checked_records
+    from shopflow.sinks import destinations
+
+    accepted = accepted_purchases(checked_records(read_table(spark, sf_dir, "transactions")))
+    frames = destinations.kafka_frames(accepted)
+    assert [f.name for f in frames.schema.fields] == ["topic", "key", "value"]
+    assert {f.dataType.simpleString() for f in frames.schema.fields[1:]} == {"binary"}
+    topics = {r["topic"] for r in frames.select("topic").distinct().collect()}
+    assert topics == {"patterns", "rewards", "purchases", "coffee", "electronics"}
+    purchases = frames.filter("topic = 'purchases'").select(F.length("key").alias("n")).distinct().collect()
+    assert [r["n"] for r in purchases] == [8]
