@@ -30,12 +30,6 @@ from shopflow.session import reliable_checkpoint
 _PART = "_range_part"
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def ordered_scan(
     df: DataFrame,
     key: str,
@@ -47,10 +41,13 @@ def ordered_scan(
     """Add ``running_total`` (sum of ``value`` up to and including each row, as bigint)
     and ``previous_date`` (``date`` of the key's previous row, null for the first).
     """
-    n = _partitions(df, partitions)
     order = [F.col(date).asc_nulls_first(), F.col(tiebreak).asc()]
     val = F.col(value).cast("bigint") if value else F.lit(0).cast("bigint")
-    ranged = df.withColumn("_value", val).repartitionByRange(n, F.col(key).asc(), *order)
+    keyed = df.withColumn("_value", val)
+    # Without an explicit count, adaptive execution may merge adjacent small
+    # range partitions; merged partitions stay in key order.
+    spec = [F.col(key).asc(), *order]
+    ranged = keyed.repartitionByRange(partitions, *spec) if partitions else keyed.repartitionByRange(*spec)
     ranged = ranged.withColumn(_PART, F.spark_partition_id())
 
     w = Window.partitionBy(_PART, key).orderBy(*order)
