@@ -1,10 +1,10 @@
 """The purchase job: read the topic, decode, validate, mask once, and feed every destination.
 
 ``run_fan_out`` is the whole job over one batch of raw topic records. It
-checkpoints the checked batch (decoded, validated, masked, one row per
-record) into the shared checkpoint folder, so each destination is a cheap,
-shuffle-free scan of it and a lost executor does not force the decode to run
-again. Every write replaces only its own ``batch_id`` partition, so a rerun or
+stages the checked batch (decoded, validated, masked, one row per record) as
+a Parquet table in the run folder, so each destination is a cheap,
+shuffle-free scan of the columns it needs, and a lost executor does not force
+the decode to run again. Every write replaces only its own ``batch_id`` partition, so a rerun or
 a retried batch leaves one copy.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shopflow.operators.records import accepted_purchases, checked_records, rejected_records
 from shopflow.schemas import PURCHASE_FIELDS
-from shopflow.session import fresh_folder, reliable_checkpoint
+from shopflow.session import fresh_folder
 from shopflow.sinks import destinations as d
 from shopflow.sources.topic import read_topic
 
@@ -55,15 +55,32 @@ def write_accepted(accepted: DataFrame, root: str, batch_id: int, trace: bool =
     run_writes(accepted_writes(accepted, root, batch_id, trace, trace_format))
 
 
+STAGED = "_checked"
+
+
+def stage_batch(checked: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Write the checked batch once as a Parquet table in the run folder and read it back.
+
+    The staged table cuts the lineage (no decode runs twice, also after a lost
+    executor) and, being columnar, lets each destination read only the
+    columns it needs.
+    """
+    path = os.path.join(root, STAGED)
+    d.write_batch(checked, path, batch_id)
+    staged = checked.sparkSession.read.schema(checked.schema).parquet(os.path.join(path, f"batch_id={int(batch_id)}"))
+    return staged
+
+
 def run_fan_out(raw: DataFrame, root: str, batch_id: int = 0, trace_format: str = "parquet") -> DataFrame:
     """Run the purchase job over raw topic records and return the checked batch.
 
-    The checked batch is checkpointed once; then the topic outputs, the audit
-    table, the trace and the quarantine are written from it concurrently.
+    The checked batch is staged once as a table; then the topic outputs, the
+    audit table, the trace and the quarantine are written from it
+    concurrently.
     Rejected records go to the quarantine only; accepted ones to every
     destination.
     """
-    checked = reliable_checkpoint(checked_records(raw))
+    checked = stage_batch(checked_records(raw), root, batch_id)
     writes = accepted_writes(accepted_purchases(checked), root, batch_id, True, trace_format)
     writes.append(lambda: d.write_quarantine(rejected_records(checked), root, batch_id))
     run_writes(writes)
