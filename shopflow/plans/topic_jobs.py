@@ -15,7 +15,7 @@ from shopflow.operators.records import POSITION_COLUMNS, accepted_purchases, che
 from shopflow.operators.transforms import PURCHASE_COLUMNS, mask_cards
 from shopflow.operators.validate import QUARANTINE, with_reason
 from shopflow.schemas import PURCHASE_FIELDS, REWARD
-from shopflow.session import fresh_folder
+from shopflow.session import fresh_folder, reliable_checkpoint
 from shopflow.sinks import destinations
 from shopflow.sinks.encode import COMPACT, LIVE, REWARD_KIND, encode_records
 from shopflow.sources.decode import LENIENT, STATUS_UNDECODABLE, STRICT, decode_payloads, decode_with_fallback as fallback
@@ -104,7 +104,7 @@ def replay_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_folder(spark, "replay")
     rejects = rejected_positions(raw)
     destinations.write_quarantine(rejects, root, 0)
-    recovered = recovered_purchases(raw).checkpoint()
+    recovered = reliable_checkpoint(recovered_purchases(raw))
     write_accepted(recovered, root, batch_id=1, trace=False)
     remaining = rejects.join(recovered.select("record_id"), "record_id", "left_anti")
     destinations.write_quarantine(remaining, root, 0)
