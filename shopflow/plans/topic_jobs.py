@@ -102,7 +102,7 @@ def replay_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     raw = read_topic(spark, tables_dir)
     root = fresh_folder(spark, "replay")
-    rejects = rejected_positions(raw)
+    rejects = reliable_checkpoint(rejected_positions(raw))
     destinations.write_quarantine(rejects, root, 0)
     recovered = reliable_checkpoint(recovered_purchases(raw))
     write_accepted(recovered, root, batch_id=1, trace=False)
