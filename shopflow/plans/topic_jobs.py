@@ -98,17 +98,24 @@ def replay_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     The recovered records are written to the destinations as a batch of
     their own and the quarantine is rewritten without them.
     """
+    root = fresh_folder(spark, "replay")
+    return replay_into(read_topic(spark, tables_dir), root).select(*PURCHASE_COLUMNS)
+
+
+def replay_into(raw: DataFrame, root: str, quarantine_batch: int = 0, replay_batch: int = 1) -> DataFrame:
+    """Quarantine the rejects of ``raw`` under ``root``, recover what the tolerant dialect reads,
+    write the recovered records to the destinations as their own batch, and take them out of
+    the quarantine. Returns the recovered, masked purchases.
+    """
     from shopflow.plans.fan_out import write_accepted
 
-    raw = read_topic(spark, tables_dir)
-    root = fresh_folder(spark, "replay")
     rejects = reliable_checkpoint(rejected_positions(raw))
-    destinations.write_quarantine(rejects, root, 0)
+    destinations.write_quarantine(rejects, root, quarantine_batch)
     recovered = reliable_checkpoint(recovered_purchases(raw))
-    write_accepted(recovered, root, batch_id=1, trace=False)
+    write_accepted(recovered, root, batch_id=replay_batch, trace=False)
     remaining = rejects.join(recovered.select("record_id"), "record_id", "left_anti")
-    destinations.write_quarantine(remaining, root, 0)
-    return recovered.select(*PURCHASE_COLUMNS)
+    destinations.write_quarantine(remaining, root, quarantine_batch)
+    return recovered
 
 
 def unknown_field_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,14 +142,11 @@ def redelivered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_purchases(spark: SparkSession, tables_dir: str, delay_hours: float = 24.0) -> DataFrame:
     """Accepted records whose purchase happened more than ``delay`` before the broker received them."""
-    delay_ms = int(delay_hours * 3600 * 1000)
-    late_ms = F.unix_millis("ts") - F.unix_millis("purchaseDate")
+    delay_us = int(delay_hours * 3600 * 1_000_000)
     records = once_per_record(validated(read_topic(spark, tables_dir)).select("record_id", "reason", "purchaseDate", "ts"))
-    return (
-        records.filter(F.col("reason").isNull() & F.col("purchaseDate").isNotNull())
-        .withColumn("late_ms", late_ms)
-        .filter(F.col("late_ms") > F.lit(delay_ms))
-        .select("record_id", "purchaseDate", "ts", "late_ms")
+    late = F.unix_micros("purchaseDate") < F.unix_micros("ts") - F.lit(delay_us)
+    return records.filter(F.col("reason").isNull() & F.col("purchaseDate").isNotNull() & late).select(
+        "record_id", "purchaseDate", "ts", (F.unix_millis("ts") - F.unix_millis("purchaseDate")).alias("late_ms")
     )
 
 

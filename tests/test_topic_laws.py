@@ -98,3 +98,27 @@ def test_kafka_frames_layout(spark, sf_dir):
     assert topics == {"patterns", "rewards", "purchases", "coffee", "electronics"}
     purchases = frames.filter("topic = 'purchases'").select(F.length("key").alias("n")).distinct().collect()
     assert [r["n"] for r in purchases] == [8]
+
+
+def test_replay_moves_recovered_records_out_of_quarantine(spark, sf_dir):
+    import os
+    import tempfile
+
+    from shopflow.sinks import destinations
+
+    root = tempfile.mkdtemp(prefix="replay-")
+    raw = read_table(spark, sf_dir, "transactions")
+    recovered = topic_jobs.replay_into(raw, root)
+    ids = recovered.select("record_id")
+    quarantine = spark.read.parquet(os.path.join(root, destinations.QUARANTINE))
+    assert quarantine.join(ids, "record_id").count() == 0
+    patterns = destinations.read_destination(spark, root, destinations.PATTERNS)
+    assert patterns.select("record_id").distinct().count() == ids.count() > 0
+    undecodable = topic_jobs.validate_purchases(spark, sf_dir).filter("reason = 'undecodable'").count()
+    assert quarantine.filter("reason = 'undecodable'").count() == undecodable - ids.count()
+
+
+def test_late_purchases_are_older_than_the_delay(spark, sf_dir):
+    late = topic_jobs.late_purchases(spark, sf_dir)
+    assert late.filter(F.col("late_ms") <= 24 * 3600 * 1000).count() == 0
+    assert late.count() > 0
