@@ -14,7 +14,7 @@ from shopflow.sinks.encode import LIVE, encode_records
 from shopflow.sources.decode import decode_payloads
 
 
-def mask_reference(card):
+def python_mask(card):
     if card is None:
         return None
     parts = card.split("-")
@@ -23,7 +23,7 @@ def mask_reference(card):
     return "xxxx" if len(parts) < 4 else "xxxx-xxxx-xxxx-" + parts[3]
 
 
-def points_reference(total):
+def python_points(total):
     if math.isnan(total):
         return 0
     return int(max(min(total, 2147483647.0), -2147483648.0))
@@ -39,7 +39,7 @@ def _lower(ch):
     return low if len(low) == 1 else ch
 
 
-def fold_equal_reference(a, b):
+def python_fold_equal(a, b):
     if a is None or len(a) != len(b):
         return False
     return all(x == y or _upper(x) == _upper(y) or _lower(_upper(x)) == _lower(_upper(y)) for x, y in zip(a, b))
@@ -52,27 +52,27 @@ words = st.one_of(st.none(), st.text(alphabet="coffeCOFFEelctrnisELCTRNISıİſ
 
 @settings(max_examples=5, deadline=None)
 @given(st.lists(cards, min_size=1, max_size=60))
-def test_masking_matches_reference(spark, batch):
+def test_masking_matches_python_rule(spark, batch):
     df = spark.createDataFrame([(i, c) for i, c in enumerate(batch)], "i int, c string")
     got = {r["i"]: r["m"] for r in df.select("i", masked_card("c").alias("m")).collect()}
-    assert got == {i: mask_reference(c) for i, c in enumerate(batch)}
+    assert got == {i: python_mask(c) for i, c in enumerate(batch)}
 
 
 @settings(max_examples=5, deadline=None)
 @given(st.lists(totals, min_size=1, max_size=60))
-def test_points_match_reference(spark, batch):
+def test_points_match_python_rule(spark, batch):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(batch)], "i int, t double")
     got = {r["i"]: r["p"] for r in df.select("i", reward_points("t").alias("p")).collect()}
-    assert got == {i: points_reference(t) for i, t in enumerate(batch)}
+    assert got == {i: python_points(t) for i, t in enumerate(batch)}
 
 
 @settings(max_examples=5, deadline=None)
 @given(st.lists(words, min_size=1, max_size=60))
-def test_case_folding_matches_reference(spark, batch):
+def test_case_folding_matches_python_rule(spark, batch):
     df = spark.createDataFrame([(i, w) for i, w in enumerate(batch)], "i int, w string")
     for target in ("coffee", "electronics"):
         got = {r["i"]: bool(r["m"]) for r in df.select("i", equals_ignore_case("w", target).alias("m")).collect()}
-        assert got == {i: fold_equal_reference(w, target) for i, w in enumerate(batch)}
+        assert got == {i: python_fold_equal(w, target) for i, w in enumerate(batch)}
 
 
 # Invented purchases; card numbers and names are made up for the test.
