@@ -188,3 +188,16 @@ def quarantine_rate_by_partition(spark: SparkSession, tables_dir: str) -> DataFr
         )
         .withColumn("rejected_share", F.col("rejected") / F.col("records"))
     )
+
+
+# DuckDB statements of the jobs that need no decoding, over a view named transactions.
+SOURCE_RECORDS_SQL = """
+SELECT record_id, "partition", "offset", ts, record_key, "value"
+FROM (SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY "partition", "offset") AS copy FROM transactions)
+WHERE copy = 1
+"""
+
+REDELIVERED_RECORDS_SQL = """
+SELECT record_id, min("partition") AS "partition", min("offset") AS "offset", count(*) AS deliveries
+FROM transactions GROUP BY record_id HAVING count(*) >= 2
+"""

@@ -32,3 +32,11 @@ def test_employee_filter_reaches_the_scan(spark, sf_dir):
 
     plan = purchase_files.filter_employee(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(employeeId,50)" in plan
+
+
+def test_source_and_redeliveries_match_sql(spark, sf_dir, duck):
+    from shopflow.plans import topic_jobs
+
+    for job, sql in ((topic_jobs.source_transactions, topic_jobs.SOURCE_RECORDS_SQL), (topic_jobs.redelivered_records, topic_jobs.REDELIVERED_RECORDS_SQL)):
+        df = job(spark, sf_dir)
+        assert_same_rows(spark_rows(df, df.columns), duck_rows(duck, sql, df.columns))
