@@ -22,6 +22,13 @@ from shopflow.sources.decode import LENIENT, STATUS_UNDECODABLE, STRICT, decode_
 from shopflow.sources.topic import once_per_record, read_topic, spread_for_decoding
 
 DECODED_COLUMNS = ["record_id", "record_key", "status", *PURCHASE_FIELDS]
+# Standard JSON syntax, as the strict decoder reads it: no single quotes, no NaN.
+STANDARD_JSON = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 
 def source_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,7 +128,8 @@ def replay_into(raw: DataFrame, root: str, quarantine_batch: int = 0, replay_bat
 def unknown_field_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-level payload field names outside the purchase schema, with the records carrying each."""
     raw = spread_for_decoding(read_topic(spark, tables_dir).select("record_id", "value"))
-    keys = F.map_keys(F.try_variant_get(F.try_parse_json("value"), "$", "map<string,variant>"))
+    standard = F.from_json("value", "struct<_corrupt:string>", STANDARD_JSON)
+    keys = F.when(standard.isNotNull() & standard["_corrupt"].isNull(), F.json_object_keys("value"))
     unknown = F.array_except(keys, F.array(*[F.lit(f) for f in PURCHASE_FIELDS]))
     return (
         raw.select("record_id", F.explode(unknown).alias("field"))
@@ -201,3 +209,11 @@ REDELIVERED_RECORDS_SQL = """
 SELECT record_id, min("partition") AS "partition", min("offset") AS "offset", count(*) AS deliveries
 FROM transactions GROUP BY record_id HAVING count(*) >= 2
 """
+
+UNKNOWN_FIELDS_SQL = f"""
+SELECT field, count(DISTINCT record_id) AS records
+FROM (SELECT record_id, unnest(json_keys("value")) AS field FROM transactions
+      WHERE json_valid("value") AND json_type("value") = 'OBJECT')
+WHERE field NOT IN ({", ".join(f"'{f}'" for f in PURCHASE_FIELDS)})
+GROUP BY 1
+"""

@@ -40,3 +40,10 @@ def test_source_and_redeliveries_match_sql(spark, sf_dir, duck):
     for job, sql in ((topic_jobs.source_transactions, topic_jobs.SOURCE_RECORDS_SQL), (topic_jobs.redelivered_records, topic_jobs.REDELIVERED_RECORDS_SQL)):
         df = job(spark, sf_dir)
         assert_same_rows(spark_rows(df, df.columns), duck_rows(duck, sql, df.columns))
+
+
+def test_unknown_fields_match_sql(spark, sf_dir, duck):
+    from shopflow.plans import topic_jobs
+
+    df = topic_jobs.unknown_field_report(spark, sf_dir)
+    assert_same_rows(spark_rows(df, df.columns), duck_rows(duck, topic_jobs.UNKNOWN_FIELDS_SQL, df.columns))
