@@ -192,3 +192,20 @@ def top_items(df: DataFrame, k: int = 10) -> DataFrame:
         .orderBy(F.col("purchases").desc(), F.col("item").asc())
         .limit(k)
     )
+
+
+def card_suffix_sharing(df: DataFrame) -> DataFrame:
+    """Masked cards whose visible part is shared by two or more customer ids.
+
+    A privacy check on masking: such cards still link purchases across
+    customers. Cards masked to plain 'xxxx' show nothing and are left out.
+    """
+    from shopflow.functions import masked_card
+
+    return (
+        df.select(masked_card("creditCardNumber").alias("masked_card"), "customerId")
+        .filter(F.col("masked_card").startswith("xxxx-xxxx-xxxx-"))
+        .groupBy("masked_card")
+        .agg(F.countDistinct("customerId").alias("customers"), F.count(F.lit(1)).alias("purchases"))
+        .filter(F.col("customers") >= 2)
+    )

@@ -122,6 +122,11 @@ def approx_top_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_items(_purchases(spark, tables_dir))
 
 
+def card_suffix_sharing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Masked cards whose visible part several customer ids share."""
+    return reports.card_suffix_sharing(_purchases(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results, over a view named purchase_rows.
 # ---------------------------------------------------------------------------
@@ -257,3 +262,10 @@ FROM purchase_rows GROUP BY 1 HAVING count(DISTINCT customerId) >= 2
 DISTINCT_CUSTOMERS_PER_ZIP_SQL = """
 SELECT zipCode, count(DISTINCT customerId) AS customers FROM purchase_rows WHERE zipCode IS NOT NULL GROUP BY 1
 """
+
+CARD_SUFFIX_SHARING_SQL = f"""
+SELECT masked AS masked_card, count(DISTINCT customerId) AS customers, count(*) AS purchases
+FROM (SELECT {_MASK} AS masked, customerId FROM purchase_rows)
+WHERE starts_with(masked, 'xxxx-xxxx-xxxx-')
+GROUP BY 1 HAVING count(DISTINCT customerId) >= 2
+"""

@@ -25,6 +25,7 @@ CASES = [
     (pf.reward_totals, pf.REWARD_TOTALS_SQL),
     (pf.namesake_collisions, pf.NAMESAKE_COLLISIONS_SQL),
     (pf.approx_distinct_customers_per_zip, pf.DISTINCT_CUSTOMERS_PER_ZIP_SQL),
+    (pf.card_suffix_sharing, pf.CARD_SUFFIX_SHARING_SQL),
 ]
 
 
