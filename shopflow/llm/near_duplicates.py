@@ -209,7 +209,8 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80, ban
     rank = F.struct(F.col("doc_id").isNull().alias("null"), "doc_id", F.col("hash").alias("text_hash"))
     named = signed.join(found, "set_key", "left").withColumn("_group", F.coalesce("component", "set_key")).withColumn("_rank", rank)
     least = named.filter("_group is not null").groupBy("_group").agg(F.min("_rank").alias("_least"))
-    result = named.join(least, "_group", "left").withColumn("_least", F.coalesce("_least", "_rank"))
+    # Stored, so that the join can split the rows of a very large group.
+    result = named.join(reliable_checkpoint(least), "_group", "left").withColumn("_least", F.coalesce("_least", "_rank"))
     return result.select("doc_id", "n_shingles", F.col("_least.doc_id").alias("component_id"), (F.col("_rank") == F.col("_least")).alias("kept"), F.col("hash").alias("text_hash"))
 
 
