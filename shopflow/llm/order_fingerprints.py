@@ -25,6 +25,7 @@ from shopflow.llm.words import text_slices
 from shopflow.session import reliable_checkpoint
 
 K, SKETCHES, TUPLE = 6, 64, 2
+_STRETCH = 1024
 _U64 = np.uint64
 _ODD = _U64(0x9E3779B97F4A7C15)
 
@@ -34,6 +35,7 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U64(32))
 
 
+_PLACES = _mix(np.arange(1, K + 1, dtype=_U64) * _U64(0xA0761D6478BD642F)) | _U64(1)
 _FACTORS = (_mix(np.arange(1, SKETCHES + 1, dtype=_U64) * _ODD) | _U64(1)).astype(np.uint32)
 
 
@@ -41,10 +43,10 @@ def numbered_runs(points: np.ndarray, k: int = K) -> np.ndarray:
     """A 32-bit hash for each run of k characters and its number among equal ones."""
     k = min(k, len(points))
     wide = points.astype(_U64)
-    runs = np.zeros(len(points) - k + 1, dtype=_U64)
-    for i in range(k):
-        runs = (runs + wide[i : i + len(runs)]) * _ODD
-        runs ^= runs >> _U64(31)
+    runs = np.full(len(points) - k + 1, k, dtype=_U64)
+    for i, factor in enumerate(_PLACES[:k]):
+        runs += wide[i : i + len(runs)] * factor
+    runs = _mix(runs)
     key = runs >> _U64(24)
     if len(runs) < 1 << 24:  # sorting the hash together with its place is faster
         order = np.sort(key << _U64(24) | np.arange(len(runs), dtype=_U64)) & _U64((1 << 24) - 1)
@@ -59,23 +61,33 @@ def numbered_runs(points: np.ndarray, k: int = K) -> np.ndarray:
     return out
 
 
+def _smallest(values: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest values of each row and their places; the first of equal ones. Changes ``values``."""
+    rows, number = np.arange(len(values)), min(number, values.shape[1])
+    found, places = np.empty((len(values), number), dtype=values.dtype), np.empty((len(values), number), dtype=np.int64)
+    for i in range(number):
+        places[:, i] = values.argmin(axis=1)
+        found[:, i] = values[rows, places[:, i]]
+        values[rows, places[:, i]] = np.iinfo(values.dtype).max
+    return found, places
+
+
 def order_minhash(text: str) -> np.ndarray:
     """SKETCHES hashes of ordered tuples, 16 bits each."""
     if not text:
         return np.zeros(SKETCHES, dtype=np.uint16)
     runs = numbered_runs(np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32))
     size = min(TUPLE, len(runs))
-    tuples = np.empty((SKETCHES, size), dtype=_U64)
-    # The smallest values are nearly always below this; if too few are, all are searched.
-    limit = np.uint32(min(2**32 - 1, 2**32 * 12 * size // len(runs)))
-    for sketch, factor in enumerate(_FACTORS):
-        values = runs * factor
-        values ^= values >> np.uint32(15)
-        few = np.flatnonzero(values < limit)
-        if len(few) < size:
-            few = np.arange(len(runs))
-        smallest = few[np.lexsort((few, values[few]))[:size]]
-        tuples[sketch] = runs[np.sort(smallest)]
+    # The smallest of each stretch that fits the processor's cache, then the smallest of those.
+    values, places = [], []
+    for start in range(0, len(runs), _STRETCH):
+        value, place = _smallest(runs[start : start + _STRETCH] * _FACTORS[:, None], size)
+        values.append(value)
+        places.append(place + start)
+    place = np.hstack(places)
+    if len(places) > 1:
+        place = np.take_along_axis(place, _smallest(np.hstack(values), size)[1], axis=1)
+    tuples = runs[np.sort(place, axis=1)].astype(_U64)
     found = np.full(SKETCHES, len(runs) < TUPLE, dtype=_U64)
     for i in range(size):
         found = _mix(found * _ODD + tuples[:, i] + _U64(1))
