@@ -32,6 +32,8 @@ UNDETERMINED = "und"
 PASSAGES, PASSAGE_CHARS = 120, 300
 BLOCK = 2048
 _LAST = 0x110000
+# The choice of passages is sent to every task up to this many rows (about 30 bytes each).
+_BROADCAST_ROWS = 200_000
 
 
 def _letters() -> np.ndarray:
@@ -185,6 +187,8 @@ def learn_languages(labelled: DataFrame, passages: int = PASSAGES, passage_chars
     rows = labelled.filter("text is not null and lang is not null and text rlike '[^\\\\W\\\\d_]|[^\\\\x00-\\\\x7F]'").select("lang", "text", F.xxhash64("text").alias("hash"))
     chosen = rows.groupBy("lang", F.pmod("hash", F.lit(passages)).alias("group")).agg(F.min("hash").alias("hash")).select("lang", "hash")
     chosen = reliable_checkpoint(chosen)  # at most one row for each language and passage
+    if chosen.count() <= _BROADCAST_ROWS:
+        chosen = F.broadcast(chosen)
     taken = rows.join(chosen, ["lang", "hash"]).groupBy("lang", "hash").agg(F.min(F.substring("text", 1, passage_chars)).alias("text"))
     found = taken.orderBy("lang", "hash").toPandas()
     letters = _letters()

@@ -25,6 +25,8 @@ from shopflow.session import reliable_checkpoint
 
 # About how many documents share one range of the sampling order.
 RANGE_ROWS = 5_000
+# What is decided for each source is sent to every task up to this many sources (about 100 bytes each).
+_BROADCAST_ROWS = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -65,8 +67,10 @@ def mix_sources(
     spark = docs.sparkSession
     liked = F.lit(1.0) if preference is None else F.when(F.col(preference) > 0, F.col(preference).cast("double")).otherwise(1.0)
     drawn = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text")), 11) + 0.5) * F.lit(2.0**-53)
+    # Numbered columns cannot clash with added ones.
+    numbered = {name: f"_column_{i}" for i, name in enumerate(docs.columns)}
     measured = docs.select(
-        F.struct("*").alias("_row"),
+        *[F.col(f"`{name}`").alias(alias) for name, alias in numbered.items()],
         F.struct("source").alias("_of"),  # as a struct, a null source can be joined on
         word_count(F.col("text")).alias("_size"), drawn.alias("_drawn"), liked.alias("_liked"),
     )
@@ -83,6 +87,8 @@ def mix_sources(
     plan = plan.withColumn("_chance", F.when(F.col("_liked_size") > 0, F.col("_left") / F.col("_liked_size")).otherwise(0.0))
     plan = plan.withColumn("_ranges", F.ceil(F.col("_rows") / RANGE_ROWS))
     plan = reliable_checkpoint(plan)
+    small = plan.count() <= _BROADCAST_ROWS
+    sent = lambda by_source: F.broadcast(by_source) if small else by_source
 
     chance = F.least(F.greatest(F.col("_chance") * F.col("_liked"), F.lit(1e-12)), F.lit(1 - 1e-12))
     order = F.col("_drawn") / (1 - F.col("_drawn")) / (chance / (1 - chance))
@@ -91,7 +97,7 @@ def mix_sources(
     odds = odds / (1 - F.least(odds, F.lit(1 - 1e-12)))
     span = F.floor(order * odds / (1 + order * odds) * F.col("_ranges"))
 
-    ordered = rows.join(plan.filter("_left > 0"), "_of").withColumns({"_order": order, "_span": span})
+    ordered = rows.join(sent(plan.filter("_left > 0")), "_of").withColumns({"_order": order, "_span": span})
     spans = ordered.groupBy("_of", "_span", "_left").agg(F.sum("_size").alias("_words"))
     until = Window.partitionBy("_of").orderBy("_span")
     spans = spans.withColumn("_before", F.sum("_words").over(until) - F.col("_words"))
@@ -106,7 +112,7 @@ def mix_sources(
     plan = reliable_checkpoint(plan.join(cuts, "_of", "left"))
 
     sampled = (F.col("_span") < F.col("_cut_span")) | ((F.col("_span") == F.col("_cut_span")) & (F.col("_order") <= F.col("_cut")))
-    mixed = measured.join(plan, "_of").withColumns({"_order": order, "_span": span})
+    mixed = measured.join(sent(plan), "_of").withColumns({"_order": order, "_span": span})
     copies = F.col("_whole") + F.when(sampled, 1).otherwise(0)
-    kept = [F.col("_row")[c].alias(c) for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
+    kept = [F.col(alias).alias(name) for name, alias in numbered.items() if name not in ("size", "source_size", "target", "copies")]
     return mixed.select(*kept, F.col("_size").alias("size"), "source_size", "target", copies.cast("int").alias("copies"))

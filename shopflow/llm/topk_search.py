@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from shopflow.session import reliable_checkpoint
 
 SCALE = 256
-SHARD_ROWS, LEAF_ROWS, BLOCK_QUERIES = 8192, 64, 512
+SHARD_ROWS, LEAF_ROWS, BLOCK_QUERIES, MOST_TASKS = 8192, 64, 512, 10_000
 
 
 class Ball(NamedTuple):
@@ -129,6 +129,7 @@ def search_top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: float
     shards, blocks = -(-total.n // SHARD_ROWS), -(-total.queries // BLOCK_QUERIES)
     if not blocks:
         shards = blocks = 1
+    tasks = min(shards * blocks, MOST_TASKS)
     deal = lambda parts, seed: F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(parts)).cast("int")
     stored = reliable_checkpoint(_stacked(whole.withColumn("shard", deal(shards, 1)), "shard", "vec_id").withColumnRenamed("rows", "candidates"))
     asked = whole.filter("asks").dropDuplicates(["vec_id", "vector"]).withColumn("block", deal(blocks, 2))
@@ -137,7 +138,7 @@ def search_top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: float
     def meet(queries: DataFrame, which: Column) -> DataFrame:
         """Search the shards that ``which`` lists for each block."""
         visits = _stacked(queries, "block", "vec_id").withColumnRenamed("rows", "queries").withColumn("shard", F.explode(which))
-        visits = visits.join(stored, "shard").repartition("shard", "block").sortWithinPartitions("shard")
+        visits = visits.join(stored, "shard").repartition(tasks, "shard", "block").sortWithinPartitions("shard")
         return visits.select("shard", "queries", "candidates").mapInArrow(_search(k), schema)
 
     first = meet(asked, F.array(F.pmod("block", F.lit(shards))))
