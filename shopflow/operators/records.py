@@ -13,9 +13,9 @@ from shopflow.sources.topic import once_per_record, spread_for_decoding
 POSITION_COLUMNS = ["record_id", "partition", "offset", "ts", "record_key"]
 
 
-def validated(raw: DataFrame, mode: str = QUARANTINE) -> DataFrame:
-    """Every delivery decoded strictly and given its rejection reason (no shuffle yet)."""
-    return with_reason(decode_payloads(spread_for_decoding(raw.select(*POSITION_COLUMNS, "value")), STRICT), mode)
+def validated(raw: DataFrame, mode: str = QUARANTINE, decode_partitions: int | None = None) -> DataFrame:
+    """Every delivery decoded strictly and given its rejection reason (no shuffle unless ``decode_partitions`` asks for one)."""
+    return with_reason(decode_payloads(spread_for_decoding(raw.select(*POSITION_COLUMNS, "value"), decode_partitions), STRICT), mode)
 
 
 def checked_records(raw: DataFrame, mode: str = QUARANTINE) -> DataFrame:

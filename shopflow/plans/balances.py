@@ -1,10 +1,7 @@
 """Merge the period's accepted purchases into the reward balance table.
 
-The merge is a pure function of the balance snapshot and the purchases, so
-rerunning it on the same input gives the same balances. ``upsert_reward_balances``
-writes the merged snapshot as a new version of the balance table; a rerun
-with the same version replaces that version and leaves balances unchanged.
-The same merged DataFrame can feed ``MERGE INTO`` on a table format that
+``merge_landed`` writes the merged balances as a new version of the table and
+records which source files went in, so each purchase counts once. The same merged DataFrame can feed ``MERGE INTO`` on a table format that
 supports it.
 """
 
@@ -17,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions import amount, reward_identity, reward_points
 from shopflow.operators.validate import with_reason
-from shopflow.session import fresh_folder, read_table
+from shopflow.session import exists, fresh_folder, read_table
 from shopflow.sinks.destinations import write_batch
 
 
@@ -66,23 +63,55 @@ def merge_balances(balances: DataFrame, purchases: DataFrame, updated_at=None) -
     )
 
 
-def write_balances(merged: DataFrame, table_dir: str, version: int) -> None:
-    """Write a balance snapshot as one version of the balance table, replacing only that version."""
-    write_batch(merged, table_dir, version)
+BALANCE_COLUMNS = ["customerId", "rewardName", "totalRewardPoints", "purchaseTotal", "lastPurchaseDate", "updatedAt"]
+BALANCES_SCHEMA = "customerId string, rewardName string, totalRewardPoints bigint, purchaseTotal double, lastPurchaseDate timestamp, updatedAt timestamp, batch_id bigint"
+MERGED_FILES_SCHEMA = "sourceFile string, batch_id bigint"
 
 
-def read_balances(spark: SparkSession, table_dir: str, version: int) -> DataFrame:
-    return spark.read.parquet(table_dir).filter(F.col("batch_id") == version).drop("batch_id")
+def _balances(table_dir: str) -> str:
+    return os.path.join(table_dir, "balances")
 
 
-def upsert_reward_balances(spark: SparkSession, tables_dir: str, version: int = 1) -> DataFrame:
-    """Merge the landed purchases into the balances and write the merged snapshot as a new version."""
-    merged = merge_balances(
-        read_table(spark, tables_dir, "reward_balances"), period_purchases(read_table(spark, tables_dir, "purchase_rows"))
-    )
-    table_dir = os.path.join(fresh_folder(spark, "balances"), "reward_balances")
-    write_balances(merged, table_dir, version)
-    return read_balances(spark, table_dir, version)
+def _merged_files(table_dir: str) -> str:
+    return os.path.join(table_dir, "merged_files")
+
+
+def read_balances(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The latest version of the balance table."""
+    versions = spark.read.schema(BALANCES_SCHEMA).parquet(_balances(table_dir))
+    return versions.filter(F.col("batch_id") == versions.agg(F.max("batch_id")).first()[0]).select(*BALANCE_COLUMNS)
+
+
+def merge_landed(spark: SparkSession, opening: DataFrame, landed: DataFrame, table_dir: str) -> DataFrame:
+    """Merge landed purchase files into the balance table at ``table_dir``, each file once.
+
+    The first run starts from the ``opening`` balances and later ones from the
+    table's latest version. The source files merged are recorded beside it, and
+    a run skips those, so running again on the same input changes no balance. A
+    version counts once its files are recorded; one that a broken run left is
+    replaced.
+    """
+    version, current, fresh = 0, opening, landed
+    if exists(spark, _merged_files(table_dir)):
+        merged = spark.read.schema(MERGED_FILES_SCHEMA).parquet(_merged_files(table_dir))
+        last = merged.agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            version = last + 1
+            done = merged.select(F.col("sourceFile").alias("done")).distinct()
+            fresh = landed.join(done, F.col("sourceFile").eqNullSafe(F.col("done")), "left_anti")
+            versions = spark.read.schema(BALANCES_SCHEMA).parquet(_balances(table_dir))
+            current = versions.filter(F.col("batch_id") == last).select(*BALANCE_COLUMNS)
+            if fresh.isEmpty():
+                return current
+    write_batch(merge_balances(current, period_purchases(fresh)), _balances(table_dir), version)
+    write_batch(fresh.select("sourceFile").distinct(), _merged_files(table_dir), version)
+    return read_balances(spark, table_dir)
+
+
+def upsert_reward_balances(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """The reward balances after merging the landed purchases that were not merged before."""
+    table_dir = table_dir or os.path.join(fresh_folder(spark, "balances"), "reward_balances")
+    return merge_landed(spark, read_table(spark, tables_dir, "reward_balances"), read_table(spark, tables_dir, "purchase_rows"), table_dir)
 
 
 _NAN = "isnan(CAST(CAST(price * quantity AS VARCHAR) AS DOUBLE))"

@@ -1,11 +1,10 @@
 """The purchase job: read the topic, decode, validate, mask once, and feed every destination.
 
 ``run_fan_out`` is the whole job over one batch of raw topic records. It
-stages the checked batch (decoded, validated, masked, one row per record) as
-a Parquet table in the run folder, so each destination is a cheap,
-shuffle-free scan of the columns it needs, and a lost executor does not force
-the decode to run again. Every write replaces only its own ``batch_id`` partition, so a rerun or
-a retried batch leaves one copy.
+checkpoints the checked batch (decoded, validated, masked, one row per record),
+so each destination is a shuffle-free scan and a lost executor does not force
+the decode to run again. Every write replaces only its own ``batch_id`` folder,
+so a rerun or a retried batch leaves one copy.
 """
 
 from __future__ import annotations
@@ -16,11 +15,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.operators.records import accepted_purchases, checked_records, rejected_records
+from shopflow.functions import equals_ignore_case
+from shopflow.operators.records import accepted_purchases, checked_records, rejected_records, validated
+from shopflow.operators.transforms import AUDITED_EMPLOYEE
 from shopflow.schemas import PURCHASE_FIELDS
-from shopflow.session import fresh_folder
+from shopflow.session import fresh_folder, reliable_checkpoint
 from shopflow.sinks import destinations as d
-from shopflow.sources.topic import read_topic
+from shopflow.sources.topic import filter_decoded, once_per_record, read_topic
 
 # Payload layouts as they are written: dates travel as epoch milliseconds.
 PATTERN_WIRE = "zipCode string, item string, date bigint, amount double"
@@ -55,32 +56,16 @@ def write_accepted(accepted: DataFrame, root: str, batch_id: int, trace: bool =
     run_writes(accepted_writes(accepted, root, batch_id, trace, trace_format))
 
 
-STAGED = "_checked"
-
-
-def stage_batch(checked: DataFrame, root: str, batch_id: int) -> DataFrame:
-    """Write the checked batch once as a Parquet table in the run folder and read it back.
-
-    The staged table cuts the lineage (no decode runs twice, also after a lost
-    executor) and, being columnar, lets each destination read only the
-    columns it needs.
-    """
-    path = os.path.join(root, STAGED)
-    d.write_batch(checked, path, batch_id)
-    staged = checked.sparkSession.read.schema(checked.schema).parquet(os.path.join(path, f"batch_id={int(batch_id)}"))
-    return staged
-
-
 def run_fan_out(raw: DataFrame, root: str, batch_id: int = 0, trace_format: str = "parquet") -> DataFrame:
     """Run the purchase job over raw topic records and return the checked batch.
 
-    The checked batch is staged once as a table; then the topic outputs, the
+    The checked batch is checkpointed once; then the topic outputs, the
     audit table, the trace and the quarantine are written from it
     concurrently.
     Rejected records go to the quarantine only; accepted ones to every
     destination.
     """
-    checked = stage_batch(checked_records(raw), root, batch_id)
+    checked = reliable_checkpoint(checked_records(raw))
     writes = accepted_writes(accepted_purchases(checked), root, batch_id, True, trace_format)
     writes.append(lambda: d.write_quarantine(rejected_records(checked), root, batch_id))
     run_writes(writes)
@@ -105,23 +90,36 @@ def pending_records(topic: DataFrame, committed: DataFrame) -> DataFrame:
     return joined.filter(keep).drop("committedOffset")
 
 
-def restart_from_committed_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Resume the purchase job from the consumer's committed positions, then commit the new ones."""
-    from shopflow.plans.offsets import committed_positions, read_committed, write_committed
+def restart_from_committed_offsets(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Resume the purchase job from the last committed positions, then commit the new ones.
 
-    topic = read_topic(spark, tables_dir)
-    committed = read_committed(spark, tables_dir)
-    root = fresh_folder(spark, "restart")
-    run_fan_out(pending_records(topic, committed), root)
-    write_committed(committed_positions(topic, committed), os.path.join(root, "commits"))
+    ``root`` is the folder of the destinations and of the positions that earlier
+    runs committed there; without any, the consumer's ``committed_offsets``
+    count. Every run writes a batch of its own, so a run without new records
+    adds none. Returns all records written under ``root``.
+    """
+    from shopflow.plans.offsets import committed_positions, last_committed, read_committed, write_committed
+
+    root = root or fresh_folder(spark, "restart")
+    batch_id, committed = last_committed(spark, root)
+    if committed is None:
+        committed = read_committed(spark, tables_dir)
+    pending = pending_records(read_topic(spark, tables_dir), committed)
+    run_fan_out(pending, root, batch_id)
+    write_committed(committed_positions(pending, committed), root, batch_id)
     return d.written_records(spark, root)
 
 
+def audited_records(raw: DataFrame, employee: str = AUDITED_EMPLOYEE) -> DataFrame:
+    """Audit rows of accepted records of one employee, once per record; only these rows are shuffled."""
+    mine = F.col("reason").isNull() & equals_ignore_case("employeeId", employee)
+    return once_per_record(d.audit_records(filter_decoded(validated(raw), mine), employee))
+
+
 def employee_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which purchases did employee 50 handle? Decode, validate and mask the topic, then store the audit rows."""
     root = fresh_folder(spark, "audit")
-    accepted = accepted_purchases(checked_records(read_topic(spark, tables_dir)))
-    d.write_destination(accepted, root, d.AUDIT, 0)
+    d.write_batch(audited_records(read_topic(spark, tables_dir)), os.path.join(root, d.AUDIT), 0)
     return d.read_destination(spark, root, d.AUDIT).select("record_id", "purchaseDate", "employeeId", "itemPurchased")
 
 
@@ -178,7 +176,7 @@ def sink_departments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sink_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the audit table and read it back."""
-    return _write_one(spark, tables_dir, d.AUDIT).select("record_id", "purchaseDate", "employeeId", "itemPurchased")
+    return employee_audit_job(spark, tables_dir)
 
 
 def topic_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,5 +188,5 @@ def trace_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the labelled trace of the five outputs and read it back."""
     root = fresh_folder(spark, "trace")
     d.write_trace(_accepted(spark, tables_dir), root, 0)
-    return spark.read.parquet(os.path.join(root, d.TRACE)).select("label", "record_id", "key", "value")
+    return d.read_trace(spark, root)
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.session import read_table
+from shopflow.session import exists, fresh_folder, read_table
+from shopflow.sinks.destinations import write_batch
 from shopflow.sources.topic import read_topic
 
 
@@ -21,9 +24,22 @@ def committed_positions(topic: DataFrame, committed: DataFrame) -> DataFrame:
     return joined.select("partition", position.alias("committedOffset"))
 
 
-def write_committed(positions: DataFrame, path: str) -> None:
-    """Store committed positions; each run writes a new, complete table of positions."""
-    positions.withColumn("committedAt", F.current_timestamp()).write.mode("errorifexists").parquet(path)
+COMMITS = "commits"
+COMMITS_SCHEMA = "partition bigint, committedOffset bigint, committedAt timestamp, batch_id bigint"
+
+
+def write_committed(positions: DataFrame, root: str, batch_id: int = 0) -> None:
+    """Store the positions of every partition after a batch."""
+    write_batch(positions.withColumn("committedAt", F.current_timestamp()), os.path.join(root, COMMITS), batch_id)
+
+
+def last_committed(spark: SparkSession, root: str) -> tuple[int, DataFrame | None]:
+    """The number of the next batch and the positions that the last one committed under ``root``."""
+    if not exists(spark, os.path.join(root, COMMITS)):
+        return 0, None
+    commits = spark.read.schema(COMMITS_SCHEMA).parquet(os.path.join(root, COMMITS))
+    last = commits.agg(F.max("batch_id")).first()[0]
+    return (0, None) if last is None else (last + 1, commits.filter(F.col("batch_id") == last))
 
 
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,11 +57,9 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def commit_offsets_after_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The committed position of every partition once all its records are processed; written and read back."""
-    from shopflow.session import fresh_folder
-
-    path = fresh_folder(spark, "commits")
-    write_committed(committed_positions(read_topic(spark, tables_dir), read_committed(spark, tables_dir)), path)
-    return spark.read.parquet(path).select("partition", "committedOffset")
+    root = fresh_folder(spark, "run")
+    write_committed(committed_positions(read_topic(spark, tables_dir), read_committed(spark, tables_dir)), root)
+    return last_committed(spark, root)[1].select("partition", "committedOffset")
 
 
 CONSUMER_LAG_SQL = """

@@ -19,7 +19,7 @@ from shopflow.session import fresh_folder, reliable_checkpoint
 from shopflow.sinks import destinations
 from shopflow.sinks.encode import COMPACT, LIVE, REWARD_KIND, encode_records
 from shopflow.sources.decode import LENIENT, STATUS_UNDECODABLE, STRICT, decode_payloads, decode_with_fallback as fallback
-from shopflow.sources.topic import once_per_record, read_topic, spread_for_decoding
+from shopflow.sources.topic import filter_decoded, once_per_record, read_topic, spread_for_decoding
 
 DECODED_COLUMNS = ["record_id", "record_key", "status", *PURCHASE_FIELDS]
 # Standard JSON syntax, as the strict decoder reads it: no single quotes, no NaN.
@@ -63,27 +63,21 @@ def validate_purchases(spark: SparkSession, tables_dir: str, mode: str = QUARANT
 
 
 def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected records per reason.
-
-    Copies are dropped on (record_id, reason) alone, and filters on decoded
-    values always follow that step: placed above the aggregate, they are not
-    pushed down into the decode expression.
-    """
-    reasons = once_per_record(validated(read_topic(spark, tables_dir)).select("record_id", "reason"))
-    return reasons.filter(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
+    """Rejected records per reason. Only rejects are shuffled to drop their copies."""
+    reasons = validated(read_topic(spark, tables_dir)).select("record_id", "reason")
+    return once_per_record(filter_decoded(reasons, F.col("reason").isNotNull())).groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
 
 
 def rejected_positions(raw: DataFrame) -> DataFrame:
     """Position and reason of every rejected record, once per record."""
-    positions = once_per_record(destinations.quarantine_records(validated(raw)))
-    return positions.filter(F.col("reason").isNotNull())
+    return once_per_record(filter_decoded(destinations.quarantine_records(validated(raw)), F.col("reason").isNotNull()))
 
 
 def quarantine_rejects(spark: SparkSession, tables_dir: str, batch_id: int = 0) -> DataFrame:
     """Write the quarantine table (position and reason only) and read it back."""
     root = fresh_folder(spark, "quarantine")
     destinations.write_quarantine(rejected_positions(read_topic(spark, tables_dir)), root, batch_id)
-    return spark.read.parquet(f"{root}/{destinations.QUARANTINE}").select("record_id", "partition", "offset", "reason")
+    return destinations.read_quarantine(spark, root)
 
 
 def recovered_purchases(raw: DataFrame) -> DataFrame:
@@ -92,11 +86,11 @@ def recovered_purchases(raw: DataFrame) -> DataFrame:
     They come out as masked purchases with their position, ready for the
     same destinations as fresh records.
     """
-    strict = decode_payloads(spread_for_decoding(raw.select(*POSITION_COLUMNS, "value")), STRICT, keep_payload=True)
-    strict = once_per_record(strict.select(*POSITION_COLUMNS, "value", "status"))
-    undecodable = strict.filter(F.col("status") == STATUS_UNDECODABLE).select(*POSITION_COLUMNS, "value")
-    lenient = once_per_record(with_reason(decode_payloads(undecodable, LENIENT)).transform(mask_cards))
-    return lenient.filter(F.col("reason").isNull()).select(*POSITION_COLUMNS, *PURCHASE_FIELDS)
+    strict = decode_payloads(raw.select(*POSITION_COLUMNS, "value"), STRICT, keep_payload=True).select(*POSITION_COLUMNS, "value", "status")
+    # Both decoders run before the shuffle that drops copies, so no payload or card crosses it.
+    undecodable = filter_decoded(strict, F.col("status") == STATUS_UNDECODABLE).select(*POSITION_COLUMNS, "value")
+    lenient = with_reason(decode_payloads(undecodable, LENIENT)).transform(mask_cards)
+    return once_per_record(filter_decoded(lenient, F.col("reason").isNull())).select(*POSITION_COLUMNS, *PURCHASE_FIELDS)
 
 
 def replay_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,7 +113,7 @@ def replay_into(raw: DataFrame, root: str, quarantine_batch: int = 0, replay_bat
     rejects = reliable_checkpoint(rejected_positions(raw))
     destinations.write_quarantine(rejects, root, quarantine_batch)
     recovered = reliable_checkpoint(recovered_purchases(raw))
-    write_accepted(recovered, root, batch_id=replay_batch, trace=False)
+    write_accepted(recovered, root, batch_id=replay_batch)
     remaining = rejects.join(recovered.select("record_id"), "record_id", "left_anti")
     destinations.write_quarantine(remaining, root, quarantine_batch)
     return recovered
@@ -151,9 +145,9 @@ def redelivered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_purchases(spark: SparkSession, tables_dir: str, delay_hours: float = 24.0) -> DataFrame:
     """Accepted records whose purchase happened more than ``delay`` before the broker received them."""
     delay_us = int(delay_hours * 3600 * 1_000_000)
-    records = once_per_record(validated(read_topic(spark, tables_dir)).select("record_id", "reason", "purchaseDate", "ts"))
+    records = validated(read_topic(spark, tables_dir)).select("record_id", "reason", "purchaseDate", "ts")
     late = F.unix_micros("purchaseDate") < F.unix_micros("ts") - F.lit(delay_us)
-    return records.filter(F.col("reason").isNull() & F.col("purchaseDate").isNotNull() & late).select(
+    return once_per_record(filter_decoded(records, F.col("reason").isNull() & F.col("purchaseDate").isNotNull() & late)).select(
         "record_id", "purchaseDate", "ts", (F.unix_millis("ts") - F.unix_millis("purchaseDate")).alias("late_ms")
     )
 

@@ -119,15 +119,14 @@ def quarantine_records(rejected: DataFrame) -> DataFrame:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = (), fmt: str = "parquet") -> None:
-    """Write one batch into its own ``batch_id`` partition, replacing only that partition."""
-    (
-        df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by, "batch_id")
-        .format(fmt)
-        .save(path)
-    )
+    """Write one batch into its own ``batch_id`` folder of the table, replacing what an earlier try left there.
+
+    The folder is replaced even if the batch has no rows or fewer partitions now.
+    """
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(os.path.join(path, f"batch_id={int(batch_id)}"))
 
 
 def write_outputs(accepted: DataFrame, root: str, batch_id: int, names: tuple[str, ...] = TOPIC_DESTINATIONS) -> None:
@@ -156,6 +155,8 @@ def write_quarantine(rejected: DataFrame, root: str, batch_id: int) -> None:
 
 
 OUTPUTS_SCHEMA = "record_id bigint, key binary, value string, destination string, batch_id bigint"
+QUARANTINE_SCHEMA = "record_id bigint, partition bigint, offset bigint, reason string, batch_id bigint"
+TRACE_SCHEMA = "record_id bigint, key string, value string, label string, batch_id bigint"
 AUDIT_SCHEMA = "record_id bigint, purchaseDate timestamp, employeeId string, itemPurchased string, batch_id bigint"
 
 
@@ -163,6 +164,14 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return _read(spark, os.path.join(root, QUARANTINE), QUARANTINE_SCHEMA).select("record_id", "partition", "offset", "reason")
+
+
+def read_trace(spark: SparkSession, root: str) -> DataFrame:
+    return _read(spark, os.path.join(root, TRACE), TRACE_SCHEMA).select("label", "record_id", "key", "value")
+
+
 def read_destination(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A destination read back: every record written to it, over all batches."""
     if name == AUDIT:
@@ -208,14 +217,14 @@ def kafka_frames(accepted: DataFrame) -> DataFrame:
     return frames.select(F.col("destination").alias("topic"), "key", F.encode("value", "UTF-8").alias("value"))
 
 
-def write_kafka(accepted: DataFrame, bootstrap_servers: str, **options: str) -> None:
-    """Send a batch's five topic outputs to a Kafka broker, each frame to its own topic.
+def send_frames(frames: DataFrame, bootstrap_servers: str, **options: str) -> None:
+    """Send the frames of ``kafka_frames`` to a Kafka broker, each to its own topic.
 
     Delivery is at least once, as with any Kafka producer; needs the Spark
     Kafka connector on the classpath.
     """
     (
-        kafka_frames(accepted)
+        frames
         .write.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .options(**options)
@@ -232,16 +241,15 @@ def trace_records(accepted: DataFrame) -> DataFrame:
     return output_records(accepted).select(label.alias("label"), "record_id", _text_key().alias("key"), "value")
 
 
-def write_trace(accepted: DataFrame, root: str, batch_id: int, fmt: str = "parquet", console_rows: int = 20) -> None:
+def write_trace(accepted: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
     """Write the labelled trace of a batch to files of the chosen format, or print it with ``console``."""
     if fmt == "console":
-        print_trace(accepted, console_rows)
+        print_trace(accepted)
         return
     write_batch(trace_records(accepted), os.path.join(root, TRACE), batch_id, ("label",), fmt)
 
 
-def print_trace(accepted: DataFrame, rows: int = 20) -> None:
-    """Print the first rows of the labelled trace to standard output, the console destination."""
-    trace_records(accepted).show(rows, truncate=False)
-
-
+def print_trace(accepted: DataFrame) -> None:
+    """Print the whole labelled trace to standard output, a partition of rows at a time."""
+    for row in trace_records(accepted).toLocalIterator():
+        print(f"[{row.label}]: {row.key}, {row.value}")

@@ -33,18 +33,18 @@ STATUS_UNDECODABLE = "undecodable"
 
 # ISO-8601 date-time: date, 'T', hours and minutes, optional seconds and
 # fraction, optional 'Z' or numeric offset.
-ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
-ISO_ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)$"
+ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?\z"
+ISO_ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)\z"
 # US-style date-time text, read as UTC: 'MMM d, yyyy h:mm:ss a'.
-US_DATE_TIME = r"^[A-Za-z]{3} \d{1,2}, \d{4} \d{1,2}:\d{2}:\d{2} [AaPp][Mm]$"
+US_DATE_TIME = r"^[A-Za-z]{3} \d{1,2}, \d{4} \d{1,2}:\d{2}:\d{2} [AaPp][Mm]\z"
 US_DATE_TIME_PATTERN = "MMM d, yyyy h:mm:ss a"
-INTEGER_TEXT = r"^-?\d+$"
-NUMERIC_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+INTEGER_TEXT = r"^-?\d+\z"
+NUMERIC_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 # The JSON literal null, with JSON whitespace around it.
 _JSON_NULL = r"^[ \t\r\n]*null[ \t\r\n]*$"
-# Epoch milliseconds beyond this cannot be held as a timestamp.
-_MAX_EPOCH_MS = 9_000_000_000_000_000
+# Epoch milliseconds beyond this cannot be held as a timestamp, which counts microseconds.
+_MAX_EPOCH_MS = (2**63 - 1) // 1000
 
 
 def _is_numeric(kind: Column) -> Column:
@@ -100,7 +100,7 @@ def _date_field(fv: Column, kind: Column, dialect: str) -> tuple[Column, Column]
     as_text = F.try_variant_get(fv, "$", "string")
     if dialect == STRICT:
         millis = F.try_variant_get(fv, "$", "bigint")
-        from_number = F.when(F.abs(millis) < F.lit(_MAX_EPOCH_MS), F.timestamp_millis(millis))
+        from_number = F.when(F.abs(millis) <= F.lit(_MAX_EPOCH_MS), F.timestamp_millis(millis))
         value = F.when(kind == "BIGINT", from_number).when(kind == "STRING", iso_timestamp(as_text))
     else:
         value = F.when(kind == "STRING", F.coalesce(iso_timestamp(as_text), us_timestamp(as_text)))
@@ -130,24 +130,25 @@ def decode_payloads(
 
     # One JSON pass reads text fields as strings (a number gives its text)
     # and the other fields as variants, whose JSON type decides how they are
-    # read (text "2" and number 2 differ). Malformed text lands in the
-    # corrupt-record column. Single quotes are only allowed by the tolerant
+    # read (text "2" and number 2 differ). The payload is read as the only
+    # element of an array, so malformed text and anything after the object
+    # give no such element. Single quotes are only allowed by the tolerant
     # dialect, NaN by neither.
     options = {
         "mode": "PERMISSIVE",
-        "columnNameOfCorruptRecord": "_corrupt",
         "allowSingleQuotes": "true" if dialect == LENIENT else "false",
         "allowNonNumericNumbers": "false",
     }
     text_names = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
     typed = [f for f in schema.fields if not isinstance(f.dataType, StringType)]
     wire = ",".join(f"`{n}`:{'string' if n in text_names else 'variant'}" for n in names)
-    staged = df.withColumn("_s", F.from_json(raw, f"struct<{wire},_corrupt:string>", options))
+    elements = F.from_json(F.concat(F.lit("["), raw, F.lit("]")), f"array<struct<{wire}>>", options)
+    staged = df.withColumn("_elements", elements).withColumn("_s", F.when(F.size("_elements") == 1, F.get("_elements", 0)))
     keys = F.json_object_keys(raw) if dialect == STRICT else F.lit(None).cast("array<string>")
     staged = staged.select(
         *df.columns,
         (raw.isNull() | raw.rlike(_JSON_NULL)).alias("_null"),
-        (F.col("_s").isNull() | F.col("_s._corrupt").isNotNull()).alias("_unparsed"),
+        F.col("_s").isNull().alias("_unparsed"),
         keys.alias("_keys"),
         *[F.col(f"_s.`{n}`").alias(f"_x_{n}") for n in text_names],
         *[F.col(f"_s.`{f.name}`").alias(f"_f_{f.name}") for f in typed],
@@ -215,7 +216,9 @@ def decode_with_fallback(df: DataFrame, value: str = "value") -> DataFrame:
         *[c for c in strict.columns if c not in PURCHASE_FIELDS],
         *[F.col(n).alias(f"_s_{n}") for n in PURCHASE_FIELDS],
     ).withColumnRenamed("status", "_s_status")
-    both = decode_payloads(renamed, LENIENT, value, keep_payload=False)
+    # A null payload costs the tolerant decoder nothing.
+    again = renamed.withColumn(value, F.when(F.col("_s_status") == STATUS_UNDECODABLE, F.col(value)))
+    both = decode_payloads(again, LENIENT, value, keep_payload=False)
     use_strict = F.col("_s_status") == STATUS_OK
     use_lenient = (F.col("_s_status") == STATUS_UNDECODABLE) & (F.col("status") == STATUS_OK)
     dialect = F.when(use_strict, F.lit(STRICT)).when(use_lenient, F.lit(LENIENT))

@@ -7,7 +7,7 @@ once by its ``record_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.schemas import TRANSACTIONS
@@ -67,17 +67,26 @@ def once_per_record(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["record_id"])
 
 
-def spread_for_decoding(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores before CPU-heavy decoding.
+def filter_decoded(df: DataFrame, condition: Column) -> DataFrame:
+    """Filter on decoded columns without decoding twice.
 
-    A scan of few, unsplittable files (one Parquet row group each) yields
-    fewer partitions than there are cores; such a scan is redistributed
-    round-robin. A scan that already has enough partitions, as a large table
-    always does, is returned unchanged and costs no shuffle.
+    Spark would otherwise move the filter below the decoding step and repeat
+    that step's expressions in it. It does not move filters past a column that
+    depends on the row's place, so such a column is added for the filter.
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    return df.withColumn("_place", F.monotonically_increasing_id()).filter(condition & (F.col("_place") >= 0)).drop("_place")
+
+
+# Session setting: over how many tasks to deal a topic before decoding it.
+DECODE_PARTITIONS = "spark.shopflow.decodePartitions"
+
+
+def spread_for_decoding(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal rows over ``partitions`` tasks before CPU-heavy decoding.
+
+    Without a number the session's ``spark.shopflow.decodePartitions`` counts,
+    and without that rows stay where they are. It is for topics stored as a few
+    files that cannot be split; their payloads cross the network then.
+    """
+    partitions = partitions or int(df.sparkSession.conf.get(DECODE_PARTITIONS, "0"))
+    return df.repartition(partitions) if partitions else df

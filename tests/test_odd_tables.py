@@ -18,4 +18,5 @@ JOBS = [
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
 def test_job_runs_on_odd_tables(spark, odd_dir, job):
     df = job(spark, odd_dir)
-    assert df.count() >= 0
+    rows = df.collect()
+    assert rows and all(len(r) == len(df.columns) for r in rows)
