@@ -154,9 +154,10 @@ def score_texts(docs: DataFrame, training: Column, n_classes: int = N_CLASSES) -
     rows = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("trained"))
     learned = rows.filter("trained")
     counts = reliable_checkpoint(count_words(learned))
-    sent = counts.orderBy(F.desc("c"), "word").limit(SENT_COUNTS).toArrow()
+    is_end = F.col("word") == F.encode(F.lit(END.decode()), "UTF-8")
+    sent = counts.orderBy(is_end.desc(), F.desc("c"), "word").limit(SENT_COUNTS).toArrow()
     frequent = dict(zip(sent.column("word").to_pylist(), sent.column("c").to_pylist()))
-    own = [END, *(w for w in list(frequent)[:OWN_UNITS] if w != END)]
+    own = [END, *(w for w in list(frequent)[:OWN_UNITS] if w != END)]  # the end token even if nothing was learned
     units = Units({w: i for i, w in enumerate(own)}, ENDING_UNITS)
     bigrams = count_unit_bigrams(learned, units)
     classes = exchange_clustering(bigrams, n_classes)

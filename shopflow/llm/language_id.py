@@ -2,7 +2,7 @@
 
 For every language, a suffix automaton holds all substrings of a sample of its
 labelled text. A new text is cut greedily into phrases, each the longest match
-in the sample. The language that needs fewest phrases describes the text most
+in the sample; a character that the sample lacks joins the phrase after it. The language that needs fewest phrases describes the text most
 briefly and wins; phrases are counted per letter, so long texts compare with
 short ones.
 
@@ -159,7 +159,8 @@ class CrossParser:
             if not n:
                 break
             step = self.steps[state[:, :n] + codes[begins[:n] + at]]
-            counts[:, :n] += step & 1
+            if at:
+                counts[:, :n] += step & 1
             state[:, :n] = step >> 1
         return np.stack([np.bincount(owner, weights=c, minlength=n_rows) for c in counts])
 

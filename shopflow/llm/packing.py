@@ -16,6 +16,7 @@ from __future__ import annotations
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -30,7 +31,7 @@ SEQUENCE_LENGTH = 4096
 END_ID = 1
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 # Distinct words whose ids a task remembers before it starts afresh.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 500_000
 # A plan up to this many rows (about 40 bytes each) is sent to every task.
 _BROADCAST_ROWS = 200_000
 
@@ -43,18 +44,20 @@ class WordIds:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
-    def of(self, words: list[str]) -> list[np.ndarray]:
+    def of(self, words: list[str]) -> list[bytes]:
+        """The ids of each word as unsigned 32-bit little-endian numbers."""
         # A closing mark after a letter or digit is a token of its own, so "end." shares the ids of "end".
         parts = [(w[:-1], w[-1]) if w[-1] in ".,;:!?" and len(w) > 1 and w[-2].isalnum() else (w, "") for w in words]
         if len(self.known) > _REMEMBERED:
             self.known.clear()
         new = list({p for pair in parts for p in pair if p not in self.known})
         for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(encoding.ids, dtype="<u4")
+            ids = encoding.ids
+            self.known[word] = pack(f"<{len(ids)}I", *ids)
         known = self.known
-        return [np.concatenate([known[a], known[b]]) if b else known[a] for a, b in parts]
+        return [known[a] + known[b] if b else known[a] for a, b in parts]
 
 
 def _cut(definition: str, sequence_length: int, end_id: int, with_ids: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -67,8 +70,8 @@ def _cut(definition: str, sequence_length: int, end_id: int, with_ids: bool) ->
         for batch in text_slices(batches):
             words = split_words(batch.column("text"), lower=False)
             each = ids_of.of(words.distinct.cast(pa.string()).to_pylist())
-            sizes = np.array([len(x) for x in each], dtype=np.int64)
-            flat = np.concatenate([*each, end])
+            sizes = np.fromiter(map(len, each), dtype=np.int64, count=len(each)) // 4
+            flat = np.frombuffer(b"".join(each), dtype="<u4")
             firsts = np.concatenate([[0], np.cumsum(sizes)])[:-1]
             out: dict[str, list] = {k: [] for k in ("doc_id", "piece", "start", "length", "ids_crc32", "ids")}
             for row, doc_id in enumerate(batch.column("doc_id").to_pylist()):

@@ -28,7 +28,7 @@ _ONLY_SPACE = np.zeros(256, dtype=bool)
 _ONLY_SPACE[32] = True
 # How far a character outside the vocabulary scores below its worst piece.
 UNKNOWN_PENALTY = 10.0
-_REMEMBERED = 1_000_000
+_REMEMBERED = 500_000
 
 
 def ranked_vocabulary(model_file: str) -> dict[str, float]:

@@ -44,7 +44,7 @@ TRAINING_DOCUMENTS = 12_000
 MOST_TERMS, LEAST_ODDS = 2_000, 1.5
 # A term must follow half as many different words as it has toxic documents, or half of this.
 MOST_SETTINGS = 32
-_STATES, _REMEMBERED = 200_000, 1_000_000
+_STATES, _REMEMBERED = 50_000, 500_000
 _QUOTES = '"“”„«»'
 
 

@@ -23,7 +23,7 @@ _LOWER = _SAME.copy()
 _LOWER[65:91] += 32
 
 # Text bytes handled at once. One longer text is still taken whole.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 class Words(NamedTuple):
