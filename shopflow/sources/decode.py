@@ -130,25 +130,26 @@ def decode_payloads(
 
     # One JSON pass reads text fields as strings (a number gives its text)
     # and the other fields as variants, whose JSON type decides how they are
-    # read (text "2" and number 2 differ). The payload is read as the only
-    # element of an array, so malformed text and anything after the object
-    # give no such element. Single quotes are only allowed by the tolerant
+    # read (text "2" and number 2 differ). Malformed text lands in the
+    # corrupt-record column. Single quotes are only allowed by the tolerant
     # dialect, NaN by neither.
     options = {
         "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": "_corrupt",
         "allowSingleQuotes": "true" if dialect == LENIENT else "false",
         "allowNonNumericNumbers": "false",
     }
     text_names = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
     typed = [f for f in schema.fields if not isinstance(f.dataType, StringType)]
     wire = ",".join(f"`{n}`:{'string' if n in text_names else 'variant'}" for n in names)
-    elements = F.from_json(F.concat(F.lit("["), raw, F.lit("]")), f"array<struct<{wire}>>", options)
-    staged = df.withColumn("_elements", elements).withColumn("_s", F.when(F.size("_elements") == 1, F.get("_elements", 0)))
+    staged = df.withColumn("_s", F.from_json(raw, f"struct<{wire},_corrupt:string>", options))
+    # The parser stops at the end of the object. What follows it shows when the payload is put into an array.
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), raw, F.lit("]"))) == 1, F.lit(False))
     keys = F.json_object_keys(raw) if dialect == STRICT else F.lit(None).cast("array<string>")
     staged = staged.select(
         *df.columns,
         (raw.isNull() | raw.rlike(_JSON_NULL)).alias("_null"),
-        F.col("_s").isNull().alias("_unparsed"),
+        (F.col("_s").isNull() | F.col("_s._corrupt").isNotNull() | ~alone).alias("_unparsed"),
         keys.alias("_keys"),
         *[F.col(f"_s.`{n}`").alias(f"_x_{n}") for n in text_names],
         *[F.col(f"_s.`{f.name}`").alias(f"_f_{f.name}") for f in typed],

@@ -14,8 +14,8 @@ from shopflow.sources.decode import LENIENT, STRICT, decode_payloads
 # An invented purchase in the shape of a real one; the card number is made up for the test.
 GOLDEN = {
     "firstName": "Ada", "lastName": "Quill", "customerId": "c-1", "creditCardNumber": "4000-1111-2222-3333",
-    "itemPurchased": "Laptop", "department": "IT", "employeeId": "50", "quantity": 2, "price": 7000.00,
-    "purchaseDate": "2012-04-23T18:25:43.511Z", "zipCode": "01234", "storeId": "40",
+    "itemPurchased": "Laptop", "department": "garden", "employeeId": "50", "quantity": 3, "price": 41.50,
+    "purchaseDate": "2012-04-23T18:25:43.511Z", "zipCode": "01234", "storeId": "s-17",
 }
 GOLDEN_MS = 1335205543511
 
@@ -82,6 +82,15 @@ DECODE_CASES = [
     ("null literal", "null", "null_payload", "null_payload"),
     ("broken", "{bad", "undecodable", "undecodable"),
     ("extra field", golden(extra=1), "undecodable", "ok"),
+    ("text after the object", golden() + " xyz", "undecodable", "undecodable"),
+    ("two objects", golden() + golden(), "undecodable", "undecodable"),
+    ("two objects in a list", golden() + "," + golden(), "undecodable", "undecodable"),
+    ("space after the object", golden() + " \n", "ok", "ok"),
+    ("line end in a date", golden(purchaseDate="2012-04-23T18:25:43Z\n"), "undecodable", "undecodable"),
+    ("line end in a quantity", golden(quantity="2\n"), "undecodable", "undecodable"),
+    ("line end in a price", golden(price="2.5\n"), "undecodable", "undecodable"),
+    ("latest date", golden(purchaseDate=9223372036854775), "ok", "undecodable"),
+    ("date beyond the latest", golden(purchaseDate=9223372036854776), "undecodable", "undecodable"),
     ("single quotes", golden().replace('"', "'"), "undecodable", "ok"),
     ("text numbers", golden(quantity="2", employeeId=50), "ok", "ok"),
     ("fractional quantity", golden(quantity=2.7), "ok", "undecodable"),
@@ -89,7 +98,7 @@ DECODE_CASES = [
     ("epoch date", golden(purchaseDate=GOLDEN_MS), "ok", "undecodable"),
     ("us date", golden(purchaseDate="Mar 4, 2026 1:05:09 PM"), "undecodable", "ok"),
     ("impossible date", golden(purchaseDate="2026-02-30T25:61:00Z"), "undecodable", "undecodable"),
-    ("nan price", golden().replace("7000.0", "NaN"), "undecodable", "undecodable"),
+    ("nan price", golden().replace("41.5", "NaN"), "undecodable", "undecodable"),
     ("array", "[1]", "undecodable", "undecodable"),
     ("truncated", golden()[:-5], "undecodable", "undecodable"),
 ]
@@ -99,7 +108,7 @@ DECODE_CASES = [
 def test_decode_status(spark, dialect, index):
     rows = [(i, c[0], c[1]) for i, c in enumerate(DECODE_CASES)]
     df = spark.createDataFrame(rows, "record_id long, record_key string, value string")
-    got = {r["record_key"]: r["status"] for r in decode_payloads(df, dialect).collect()}
+    got = {r["record_key"]: r["status"] for r in decode_payloads(df, dialect).select("record_key", "status").collect()}
     assert got == {c[0]: c[index] for c in DECODE_CASES}
 
 
@@ -140,8 +149,8 @@ def test_golden_payloads(spark):
     df = spark.createDataFrame([(7, "key", golden())], "record_id long, record_key string, value string")
     purchases = decode_payloads(df).drop("status").withColumn("creditCardNumber", masked_card("creditCardNumber"))
     live = {r["kind"]: json.loads(r["payload"]) for r in encode_records(purchases, LIVE).collect()}
-    assert live["pattern"] == {"zipCode": "01234", "item": "Laptop", "date": GOLDEN_MS, "amount": 14000.0}
-    assert live["reward"] == {"customerId": "Quill,Ada", "purchaseTotal": 14000.0, "totalRewardPoints": 14000, "currentRewardPoints": 14000}
+    assert live["pattern"] == {"zipCode": "01234", "item": "Laptop", "date": GOLDEN_MS, "amount": 124.5}
+    assert live["reward"] == {"customerId": "Quill,Ada", "purchaseTotal": 124.5, "totalRewardPoints": 124, "currentRewardPoints": 124}
     assert live["purchase"]["creditCardNumber"] == "xxxx-xxxx-xxxx-3333"
     assert live["purchase"]["purchaseDate"] == GOLDEN_MS
     compact = {r["kind"]: json.loads(r["payload"]) for r in encode_records(purchases, COMPACT).collect()}

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopflow.plans import fan_out, topic_jobs
-from shopflow.schemas import TRANSACTIONS
+from shopflow.schemas import PURCHASE_ROWS, TRANSACTIONS
 from shopflow.session import fresh_folder
 from shopflow.sinks import destinations as d
 from shopflow.sources.topic import read_topic_stream
@@ -133,3 +133,30 @@ def test_streams_lose_nothing_however_old(spark):
     assert rows(d.read_destination(spark, f"{root}/audit", d.AUDIT).select("record_id")) == wanted
     assert rows(d.read_destination(spark, f"{root}/all", d.PATTERNS).select("record_id")) == wanted
     assert sum(sent) == 3 * 120
+
+
+def landed(spark, folder, files):
+    """Land rows of (day of the year or None, department) as one file each."""
+    for name, file in enumerate(files):
+        rows = [(100 * name + i, None if day is None else datetime(2026, 1, 1) + timedelta(days=day - 1), dept) for i, (day, dept) in enumerate(file)]
+        df = spark.createDataFrame(rows, "record_id long, purchaseDate timestamp, department string")
+        full = df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in PURCHASE_ROWS])
+        full = full.withColumns({"lastName": F.lit("Berg"), "firstName": F.lit("Ida"), "price": F.lit(2.0), "quantity": F.lit(1)})
+        full.coalesce(1).write.parquet(os.path.join(folder, f"chunk_{name:03d}"))
+    return jobs.read_landed_purchases(spark, os.path.join(folder, "chunk_*"))
+
+
+def test_day_gaps_of_late_and_undated_rows(spark):
+    root = fresh_folder(spark, "test")
+    stream = landed(spark, tempfile.mkdtemp(prefix="landed-"), [[(100, "x")], [(50, "x")], [(101, "x"), (None, "x")], [(None, "x")], [(111, "x"), (113, "x")]])
+    jobs.running_points_stream(stream, f"{root}/out", f"{root}/c", state_partitions=2)
+    found = spark.read.parquet(f"{root}/out").select("record_id", "days", "running_points")
+    assert rows(found) == [(0, 0, 2), (100, 0, 4), (200, 1, 8), (201, 0, 6), (300, 0, 10), (400, 10, 12), (401, 2, 14)]
+
+
+def test_open_windows_are_counted(spark):
+    root = fresh_folder(spark, "test")
+    stream = landed(spark, tempfile.mkdtemp(prefix="landed-"), [[(10, "coffee"), (10, "coffee"), (10, "toys")], [(10, "coffee"), (11, "electronics")]])
+    jobs.windowed_route_counts_stream(stream, f"{root}/out", f"{root}/c", state_partitions=2)
+    found = jobs.latest_route_counts(spark, f"{root}/out").select("route", F.dayofyear("window_start"), "purchases", "amount")
+    assert rows(found) == [("coffee", 10, 3, 6.0), ("electronics", 11, 1, 2.0)]
