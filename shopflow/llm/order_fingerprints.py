@@ -99,16 +99,16 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return float((a == b).mean())
 
 
-def _hex(fingerprint: np.ndarray) -> str:
-    return fingerprint.astype(">u2").tobytes().hex()
+def _packed(fingerprint: np.ndarray) -> bytes:
+    return fingerprint.astype(">u2").tobytes()
 
 
 class _Pairs:
     """Collects the comparison of each document with its next one."""
 
     schema = pa.schema([
-        ("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.string()),
-        ("edited_fingerprint", pa.string()), ("near_edited", pa.float64()), ("near_next", pa.float64()),
+        ("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.binary()), ("fingerprint", pa.binary()),
+        ("edited_fingerprint", pa.binary()), ("near_edited", pa.float64()), ("near_next", pa.float64()),
         ("part", pa.int32()), ("edge", pa.int32()), ("text", pa.string()),
     ])
 
@@ -119,8 +119,8 @@ class _Pairs:
         half = len(text) // 2
         edited = text[: len(text) - half] + next_text[:half]
         changed = own if edited == text else order_minhash(edited)
-        digest = hashlib.sha256(edited.encode()).hexdigest()
-        self.rows.append((doc_id, len(text), digest, _hex(own), _hex(changed), likeness(own, changed), likeness(own, following), None, None, None))
+        digest = hashlib.sha256(edited.encode()).digest()
+        self.rows.append((doc_id, len(text), digest, _packed(own), _packed(changed), likeness(own, changed), likeness(own, following), None, None, None))
 
     def edge(self, doc_id: int | None, text: str, part: int, edge: int) -> None:
         self.rows.append((doc_id, None, None, None, None, None, None, part, edge, text))
@@ -180,7 +180,8 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     first = F.first("text").over(following.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     edges = edges.withColumn("next_text", F.coalesce(F.lead("text").over(following), first)).filter("edge = 1").select("doc_id", "text", "next_text")
     joined = edges.repartition(parts).mapInArrow(_compare_edges, fields)
-    return compared.filter("edge is null").union(joined).drop("part", "edge", "text")
+    found = compared.filter("edge is null").union(joined).drop("part", "edge", "text")
+    return found.withColumns({c: F.lower(F.hex(c)) for c in ("edited_sha256", "fingerprint", "edited_fingerprint")})
 
 
-_SQL_TYPES = {pa.int64(): "long", pa.int32(): "int", pa.string(): "string", pa.float64(): "double"}
+_SQL_TYPES = {pa.int64(): "long", pa.int32(): "int", pa.string(): "string", pa.binary(): "binary", pa.float64(): "double"}
