@@ -310,7 +310,8 @@ def test_phrases_are_the_longest_matches():
             n, rest = 0, mine
             while rest:
                 n += 1
-                rest = rest[max((k for k in range(1, len(rest) + 1) if rest[:k] in sample), default=1) :]
+                rest = rest[rest[0] not in sample :]
+                rest = rest[max((k for k in range(1, len(rest) + 1) if rest[:k] in sample), default=0) :]
             assert found[lang, row] == n
 
 
