@@ -14,6 +14,7 @@ empty texts have no tokens.
 from __future__ import annotations
 
 import math
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -60,24 +61,25 @@ class PieceCounter:
         self.known: dict[bytes, int] = {}
 
     def count(self, text: str) -> int:
-        size = len(text)
-        score: list[float | None] = [0.0] + [None] * size
-        pieces = [0] * (size + 1)
-        matches: list[list[tuple[int, float]]] = [[] for _ in range(size)]
-        for last, match in self.found.iter(text):  # longest first for each end
-            matches[last].append(match)
-        for end in range(1, size + 1):
+        # The best score up to each position, and its number of pieces.
+        score, pieces = array("d", [0.0]), array("q", [0])
+        found = self.found.iter(text)  # by end, longest first for each
+        last, match = next(found, (-1, None))
+        for at, letter in enumerate(text):
             best, number = None, 0
-            for length, value in matches[end - 1]:
-                reached = score[end - length] + value
+            while last == at:
+                length, value = match
+                reached = score[at + 1 - length] + value
                 if best is None or reached > best:
-                    best, number = reached, pieces[end - length] + 1
-            if text[end - 1] not in self.characters:
-                reached = score[end - 1] + self.unknown
+                    best, number = reached, pieces[at + 1 - length] + 1
+                last, match = next(found, (-1, None))
+            if letter not in self.characters:
+                reached = score[at] + self.unknown
                 if best is None or reached > best:
-                    best, number = reached, pieces[end - 1] + len(text[end - 1].encode())
-            score[end], pieces[end] = best, number
-        return pieces[size]
+                    best, number = reached, pieces[at] + len(letter.encode())
+            score.append(best)
+            pieces.append(number)
+        return pieces[-1]
 
     def of_chunk(self, chunk: bytes) -> int:
         """Pieces of a chunk without spaces, a ``▁`` put before it."""
