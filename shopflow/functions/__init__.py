@@ -2,6 +2,7 @@
 
 from shopflow.functions.columns import (
     amount,
+    ascii_lower,
     epoch_millis,
     equals_ignore_case,
     long_key_hex,
@@ -18,6 +19,7 @@ from shopflow.functions.columns import (
 
 __all__ = [
     "amount",
+    "ascii_lower",
     "epoch_millis",
     "equals_ignore_case",
     "long_key_hex",

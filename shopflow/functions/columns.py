@@ -69,6 +69,11 @@ def price_above(price: ColumnOrName = "price", threshold: float = 5.0) -> Column
     return (p > F.lit(float(threshold))) & ~F.isnan(p)
 
 
+def ascii_lower(text: ColumnOrName) -> Column:
+    """A-Z in lower case, every other character untouched."""
+    return F.translate(_col(text), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
 def _java_regex_quote(text: str) -> str:
     return "\\Q" + text.replace("\\E", "\\E\\\\E\\Q") + "\\E"
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shopflow.functions import equals_ignore_case
 from shopflow.operators.records import accepted_purchases, checked_records, rejected_records, validated
 from shopflow.operators.transforms import AUDITED_EMPLOYEE
+from shopflow.plans.offsets import committed_positions, last_committed, read_committed, write_committed
 from shopflow.schemas import PURCHASE_FIELDS
 from shopflow.session import fresh_folder, reliable_checkpoint
 from shopflow.sinks import destinations as d
@@ -90,23 +91,34 @@ def pending_records(topic: DataFrame, committed: DataFrame) -> DataFrame:
     return joined.filter(keep).drop("committedOffset")
 
 
+def run_from_commits(topic: DataFrame, root: str, positions_dir: str, start: DataFrame | None = None) -> int:
+    """One scheduled run of the purchase job: process what lies past the last commits, then commit.
+
+    The destinations are under ``root`` and the positions under
+    ``positions_dir``. Before the first commit, ``start(partition, committedOffset)``
+    counts, and partitions without a position are read from the beginning.
+    Each run writes a batch of its own and returns its number. A run that failed
+    has committed nothing, so the next one repeats its batch and replaces it.
+    """
+    spark = topic.sparkSession
+    batch_id, committed = last_committed(spark, positions_dir)
+    if committed is None:
+        committed = start if start is not None else spark.createDataFrame([], "partition bigint, committedOffset bigint")
+    checked = run_fan_out(pending_records(topic, committed), root, batch_id)
+    # Positions come from the stored batch, not from a topic that may have grown since.
+    write_committed(committed_positions(checked, committed), positions_dir, batch_id)
+    return batch_id
+
+
 def restart_from_committed_offsets(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Resume the purchase job from the last committed positions, then commit the new ones.
 
     ``root`` is the folder of the destinations and of the positions that earlier
     runs committed there; without any, the consumer's ``committed_offsets``
-    count. Every run writes a batch of its own, so a run without new records
-    adds none. Returns all records written under ``root``.
+    count. Returns all records written under ``root``.
     """
-    from shopflow.plans.offsets import committed_positions, last_committed, read_committed, write_committed
-
     root = root or fresh_folder(spark, "restart")
-    batch_id, committed = last_committed(spark, root)
-    if committed is None:
-        committed = read_committed(spark, tables_dir)
-    pending = pending_records(read_topic(spark, tables_dir), committed)
-    run_fan_out(pending, root, batch_id)
-    write_committed(committed_positions(pending, committed), root, batch_id)
+    run_from_commits(read_topic(spark, tables_dir), root, root, read_committed(spark, tables_dir))
     return d.written_records(spark, root)
 
 

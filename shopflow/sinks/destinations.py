@@ -186,18 +186,19 @@ def _text_key() -> F.Column:
     return F.when(F.col("destination") == PURCHASES, long_from_key_bytes("key").cast("string")).otherwise(F.col("key").cast("string"))
 
 
-def written_records(spark: SparkSession, root: str) -> DataFrame:
+def written_records(spark: SparkSession, root: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """All written output records as ``(destination, record_id, key, value)``.
 
     ``key`` is the input key as text, the purchase time in epoch milliseconds
     as decimal text for ``purchases``, and null for ``audit``, whose value is
-    the JSON of its three columns.
+    the JSON of its three columns. ``keep`` may name ``batch_id``, to tell which
+    batch wrote a record.
     """
     outputs = _read(spark, os.path.join(root, OUTPUTS), OUTPUTS_SCHEMA).select(
-        "destination", "record_id", _text_key().alias("key"), "value"
+        "destination", "record_id", _text_key().alias("key"), "value", *keep
     )
     audit = _read(spark, os.path.join(root, AUDIT), AUDIT_SCHEMA).select(
-        F.lit(AUDIT).alias("destination"), "record_id", F.lit(None).cast("string").alias("key"), audit_payload(LIVE).alias("value")
+        F.lit(AUDIT).alias("destination"), "record_id", F.lit(None).cast("string").alias("key"), audit_payload(LIVE).alias("value"), *keep
     )
     return outputs.unionByName(audit)
 
@@ -211,10 +212,15 @@ def topic_frames(accepted: DataFrame) -> DataFrame:
     return output_records(accepted).select(F.col("destination").alias("topic"), "record_id", F.hex("key").alias("key_hex"), "value")
 
 
-def kafka_frames(accepted: DataFrame) -> DataFrame:
-    """The frames in the layout Spark's Kafka sink expects: ``topic``, binary ``key`` and ``value``."""
+def kafka_frames(accepted: DataFrame, with_record_ids: bool = False) -> DataFrame:
+    """The frames in the layout Spark's Kafka sink expects: ``topic``, binary ``key`` and ``value``.
+
+    ``with_record_ids`` adds ``headers`` with one header, ``record_id``, which
+    tells a consumer which frames it got twice.
+    """
     frames = output_records(accepted)
-    return frames.select(F.col("destination").alias("topic"), "key", F.encode("value", "UTF-8").alias("value"))
+    record = F.struct(F.lit("record_id").alias("key"), F.encode(F.col("record_id").cast("string"), "UTF-8").alias("value"))
+    return frames.select(F.col("destination").alias("topic"), "key", F.encode("value", "UTF-8").alias("value"), *([F.array(record).alias("headers")] if with_record_ids else []))
 
 
 def send_frames(frames: DataFrame, bootstrap_servers: str, **options: str) -> None:
