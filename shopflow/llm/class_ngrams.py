@@ -5,12 +5,17 @@ classes times that of each word within its class. Exchange clustering assigns
 the classes: each word in turn moves to the class with which the training
 text's class bigrams become likeliest, until few move.
 
-Clustering works on units. The most frequent words are units of their own, and
-every other word, known or not, belongs to the unit of its last two bytes. So
-every word has a class, and the bigram table that clustering needs is bounded,
-although its counts come from the whole training text. Word counts have no such
-bound: the most frequent words' counts are sent to the tasks, and all others
-are met by a join.
+Clustering works on units. Every word seen often enough is a unit of its own, so
+their number grows with the vocabulary, and so does the number of classes. Only
+words too rare to cluster, or unknown, belong to the unit of their last two
+bytes. The most frequent units are clustered first, on one table. From then on
+each sweep is a job: it reads how often a unit stands before and after each
+class, and moves it to the best one. The first sweep places all units, and later
+ones take them in turns. All units of a sweep see the classes as they were
+before it, and the likeliest classes of all sweeps stay.
+
+Tasks know a unit by a 64-bit hash of its word. The most frequent words' counts
+are sent to the tasks, and all others are met by a join.
 
 Words are runs of characters other than white space with A-Z in lower case,
 and each text ends with one end token. Null and empty texts have that token only.
@@ -25,28 +30,42 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.llm.words import Words, split_words, sums_by_row, text_slices
-from shopflow.session import reliable_checkpoint
+from shopflow.session import fresh_folder, reliable_checkpoint
 
-N_CLASSES = 48
-# Words that are units of their own, units of word endings, and words whose counts are sent to the tasks.
+N_CLASSES = 48  # at least
+# Words seen so often are units of their own.
+LEAST_TIMES = 5
+# Word units that are clustered first, units of word endings, and words whose counts are sent to the tasks.
 OWN_UNITS, ENDING_UNITS, SENT_COUNTS = 1_000, 300, 100_000
 END = b" "  # no word holds a space
-_SWEEPS = 8
+# After all units are placed, each sweep moves one unit in so many: if all moved at once, those that belong together would part.
+_SWEEPS, _TURNS = 12, 4
+# Unit pairs that a task counts before it passes them on, and tokens from which a unit's neighbours stay in several rows.
+_HELD_PAIRS, _CROWDED = 1_000_000, 100_000
+_NEIGHBOURS = "unit int, others array<int>, times array<int>"
+
+
+def hash_words(words: pa.Array) -> np.ndarray:
+    return hash_array(words.to_numpy(zero_copy_only=False).astype(object), categorize=False).view(np.int64)
 
 
 class Units(NamedTuple):
-    """The unit of every word."""
+    """The unit of every word: its place among the sorted hashes, or after them that of its ending."""
 
-    own: dict[bytes, int]
+    own: np.ndarray
     endings: int
 
-    def of(self, words: list[bytes]) -> np.ndarray:
-        first, own, endings = len(self.own), self.own, self.endings
-        return np.array([own[w] if w in own else first + int.from_bytes(w[-2:], "big") % endings for w in words], dtype=np.int64)
+    def of(self, words: pa.Array) -> np.ndarray:
+        hashes = hash_words(words)
+        at = np.minimum(np.searchsorted(self.own, hashes), len(self.own) - 1)
+        other = np.flatnonzero(self.own[at] != hashes)
+        at[other] = [len(self.own) + int.from_bytes(w[-2:], "big") % self.endings for w in words.take(pa.array(other)).to_pylist()]
+        return at
 
     def __len__(self) -> int:
         return len(self.own) + self.endings
@@ -70,25 +89,187 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word binary, c long").groupBy("word").agg(F.sum("c").alias("c"))
 
 
-def count_unit_bigrams(texts: DataFrame, units: Units) -> np.ndarray:
-    """How often each unit follows each other one; the end token also precedes each text."""
+def unit_neighbours(texts: DataFrame, units: Units) -> DataFrame:
+    """``unit``, ``others``, ``times``: the units beside each unit, in one or more rows.
+
+    In ``others``, 2u is unit u after this one, and 2u + 1 is unit u before it.
+    The end token also precedes each text.
+    """
     size = len(units)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size * size, dtype=np.int32)
-        end = units.of([END])[0]
+    def rows(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        pairs, place = np.unique(np.concatenate([p for p, _ in held]), return_inverse=True)
+        n = np.bincount(place, weights=np.concatenate([n for _, n in held]))
+        first, second = pairs // size, pairs % size
+        unit, others = np.concatenate([first, second]), np.concatenate([2 * second, 2 * first + 1])
+        order = np.argsort(unit, kind="stable")
+        found, starts = np.unique(unit[order], return_index=True)
+        offsets = pa.array(np.append(starts, len(unit)).astype(np.int32))
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(x[order].astype(np.int32))) for x in (others, np.concatenate([n, n]))]
+        return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), *lists], names=["unit", "others", "times"])
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        end, held = units.of(pa.array([END], type=pa.binary()))[0], []
         for batch in text_slices(batches):
             words = split_words(batch.column("text"))
-            stream, _ = _with_ends(words, units.of(words.distinct.to_pylist()), end)
-            total += np.bincount(np.insert(stream[:-1], 0, end) * size + stream, minlength=size * size).astype(np.int32)
+            stream, _ = _with_ends(words, units.of(words.distinct), end)
+            held.append(np.unique(np.insert(stream[:-1], 0, end) * size + stream, return_counts=True))
+            if sum(len(p) for p, _ in held) > _HELD_PAIRS:
+                yield rows(held)
+                held = []
+        if held:
+            yield rows(held)
+
+    return texts.select("text").mapInArrow(find, _NEIGHBOURS)
+
+
+def _stored(neighbours: DataFrame, name: str) -> DataFrame:
+    """The same rows from compressed files, which take far less room than a checkpoint's."""
+    path = fresh_folder(neighbours.sparkSession, name)
+    neighbours.write.option("compression", "zstd").parquet(path)
+    return neighbours.sparkSession.read.schema(neighbours.schema).parquet(path)
+
+
+def _merged(neighbours: DataFrame) -> DataFrame:
+    """One row for each unit."""
+    lists = neighbours.groupBy("unit").agg(F.collect_list(F.struct("others", "times")).alias("all"))
+    return lists.select("unit", F.flatten("all.others").alias("others"), F.flatten("all.times").alias("times"))
+
+
+def _entries(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The units of a batch, and for each neighbour its row, its number and how often it occurs."""
+    others, times = batch.column("others"), batch.column("times")
+    rows = np.repeat(np.arange(batch.num_rows), np.diff(others.offsets.to_numpy()))
+    return batch.column("unit").to_numpy(), rows, others.flatten().to_numpy(), times.flatten().to_numpy()
+
+
+def count_pairs(neighbours: DataFrame, groups: np.ndarray, n_groups: int) -> np.ndarray:
+    """How often each group of units follows each other one; units of group -1 are left out."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(n_groups * n_groups)
+        for batch in batches:
+            unit, rows, others, times = _entries(batch)
+            first, second = groups[unit][rows], groups[others >> 1]
+            kept = (others & 1 == 0) & (first >= 0) & (second >= 0)
+            total += np.bincount(first[kept] * n_groups + second[kept], weights=times[kept], minlength=len(total))
         pairs = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total[pairs].astype(np.int64))], names=["pair", "n"])
 
-    counted = texts.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    table = np.zeros(size * size)
-    found = counted.toArrow()  # at most size * size rows
+    found = neighbours.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(n_groups * n_groups)
     table[found.column("pair").to_numpy()] = found.column("n").to_numpy()
-    return table.reshape(size, size)
+    return table.reshape(n_groups, n_groups)
+
+
+def _xlogx(x: np.ndarray) -> np.ndarray:
+    return x * np.log(np.maximum(x, 1e-300))
+
+
+def best_classes(between: np.ndarray, old: np.ndarray, out: np.ndarray, into: np.ndarray, itself: np.ndarray) -> np.ndarray:
+    """The class with which the class bigrams become likeliest if one unit alone moves, for each of several units.
+
+    ``out`` and ``into`` count a unit's neighbours after and before it by class,
+    without the unit ``itself``. The last class is only left, never joined.
+    """
+    each = np.arange(len(old))
+    gain = np.zeros(out.shape)
+    for table, mine, theirs in ((between.T, out, into), (between, into, out)):
+        unit, beside = np.nonzero(mine)
+        # Row by row, the counts of all classes with one neighbouring class, less what the unit itself adds.
+        base, n = table[beside], mine[unit, beside]
+        base[np.arange(len(unit)), old[unit]] -= n
+        own = np.flatnonzero(beside == old[unit])
+        base[own] -= theirs[unit[own]]
+        base[own, old[unit[own]]] -= itself[unit[own]]
+        change = _xlogx(base + n[:, None]) - _xlogx(base)
+        some, starts = np.unique(unit, return_index=True)
+        if len(some):
+            gain[some] += np.add.reduceat(change, starts, axis=0)
+    corner = np.tile(np.diag(between), (len(old), 1))
+    corner[each, old] -= out[each, old] + into[each, old] + itself
+    again = itself[:, None]
+    gain += _xlogx(corner + out + into + again) - _xlogx(corner + out) - _xlogx(corner + into) + _xlogx(corner)
+    for sums, mine in ((between.sum(axis=1), out), (between.sum(axis=0), into)):
+        number = mine.sum(axis=1) + itself
+        rest = np.tile(sums, (len(old), 1))
+        rest[each, old] -= number
+        gain -= _xlogx(rest + number[:, None]) - _xlogx(rest)
+    return gain[:, :-1].argmax(axis=1)
+
+
+def _by_class(batch: pa.RecordBatch, classes: np.ndarray, n_classes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The units of a batch, their neighbours after and before them by class, and how often they follow themselves."""
+    unit, rows, others, times = _entries(batch)
+    same = others >> 1 == unit[rows]
+    itself = np.bincount(rows, weights=times * (same & (others & 1 == 0)), minlength=len(unit))
+    place = (rows * 2 + (others & 1)) * n_classes + classes[others >> 1]
+    sides = np.bincount(place, weights=times * ~same, minlength=len(unit) * 2 * n_classes).reshape(len(unit), 2, n_classes)
+    return unit, sides[:, 0], sides[:, 1], itself
+
+
+def _summed(classes: np.ndarray, n_classes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Shortens rows of neighbours: a class stands for its units, numbered after all units."""
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1_000):
+                unit, out, into, itself = _by_class(batch.slice(start, 1_000), classes, n_classes)
+                first = len(classes) - n_classes
+                table = np.column_stack([out, into, itself])
+                numbers = np.concatenate([2 * (first + np.arange(n_classes)), 2 * (first + np.arange(n_classes)) + 1])
+                row, column = np.nonzero(table)
+                others = np.where(column < 2 * n_classes, np.append(numbers, 0)[column], 2 * unit[row])
+                offsets = pa.array(np.searchsorted(row, np.arange(len(unit) + 1)).astype(np.int32))
+                lists = [pa.ListArray.from_arrays(offsets, pa.array(x.astype(np.int32))) for x in (others, table[row, column])]
+                yield pa.RecordBatch.from_arrays([pa.array(unit), *lists], names=["unit", "others", "times"])
+
+    return shorten
+
+
+def _moves(classes: np.ndarray, between: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1_000):
+                unit, out, into, itself = _by_class(batch.slice(start, 1_000), classes, len(between))
+                best = best_classes(between, classes[unit], out, into, itself)
+                yield pa.RecordBatch.from_arrays([pa.array(unit), pa.array(best.astype(np.int32))], names=["unit", "class"])
+
+    return move
+
+
+def cluster_units(neighbours: DataFrame, times: np.ndarray, first: np.ndarray, n_classes: int, sweeps: int = _SWEEPS) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each unit and the table of class bigrams.
+
+    ``times`` has the tokens of each unit, and ``first`` the units to begin with.
+    """
+    crowded = F.col("unit").isin(np.flatnonzero(times > _CROWDED).tolist())
+    neighbours = _stored(neighbours, "neighbours")
+    many, few = neighbours.filter(crowded), _stored(_merged(neighbours.filter(~crowded)), "merged_neighbours")
+    place = np.full(len(times), -1)
+    place[first] = np.arange(len(first))
+    # Until they are placed, all other units share one more class.
+    classes = np.full(len(times), n_classes)
+    classes[first] = exchange_clustering(count_pairs(neighbours, place, len(first)), n_classes)
+    best, most = (classes, np.zeros((n_classes, n_classes))), -np.inf
+    for sweep in range(sweeps + 1):
+        between = count_pairs(neighbours, classes, n_classes + 1)
+        likelihood = _xlogx(between).sum() - _xlogx(between.sum(axis=0)).sum() - _xlogx(between.sum(axis=1)).sum()
+        gained = likelihood - most
+        if (classes < n_classes).all():
+            if gained > 0:
+                best, most = (classes, between[:-1, :-1]), likelihood
+            if gained < between.sum() / 1_000:
+                break
+        if sweep == sweeps:
+            break
+        numbered = np.append(classes, np.arange(n_classes + 1))
+        short = _merged(many.mapInArrow(_summed(numbered, n_classes + 1), _NEIGHBOURS))
+        turn = F.lit(True) if not sweep else F.col("unit") % _TURNS == sweep % _TURNS
+        moved = few.unionByName(short).filter(turn).mapInArrow(_moves(numbered, between), "unit int, class int").toArrow()
+        classes = classes.copy()
+        classes[moved.column("unit").to_numpy()] = moved.column("class").to_numpy()
+    return best
 
 
 def exchange_clustering(bigrams: np.ndarray, n_classes: int, sweeps: int = _SWEEPS) -> np.ndarray:
@@ -103,9 +284,6 @@ def exchange_clustering(bigrams: np.ndarray, n_classes: int, sweeps: int = _SWEE
     follow, precede = bigrams @ member, bigrams.T @ member  # unit to class, and class to unit
     rows, columns = right @ member, left @ member
 
-    def xlogx(x: np.ndarray) -> np.ndarray:
-        return x * np.log(np.maximum(x, 1e-300))
-
     for _ in range(sweeps):
         moved = 0
         for unit in np.argsort(-left, kind="stable"):
@@ -121,10 +299,10 @@ def exchange_clustering(bigrams: np.ndarray, n_classes: int, sweeps: int = _SWEE
             rows[old] -= right[unit]
             columns[old] -= left[unit]
             # What the likelihood gains when the unit joins each class.
-            gain = (xlogx(between + out) - xlogx(between)).sum(axis=1) + (xlogx(between.T + into) - xlogx(between.T)).sum(axis=1)
+            gain = (_xlogx(between + out) - _xlogx(between)).sum(axis=1) + (_xlogx(between.T + into) - _xlogx(between.T)).sum(axis=1)
             corner = np.diag(between)
-            gain += xlogx(corner + out + into + itself) - xlogx(corner + out) - xlogx(corner + into) + xlogx(corner)
-            gain -= xlogx(rows + right[unit]) - xlogx(rows) + xlogx(columns + left[unit]) - xlogx(columns)
+            gain += _xlogx(corner + out + into + itself) - _xlogx(corner + out) - _xlogx(corner + into) + _xlogx(corner)
+            gain -= _xlogx(rows + right[unit]) - _xlogx(rows) + _xlogx(columns + left[unit]) - _xlogx(columns)
             new = int(np.argmax(gain))
             between[new, :] += out
             between[:, new] += into
@@ -143,11 +321,11 @@ def exchange_clustering(bigrams: np.ndarray, n_classes: int, sweeps: int = _SWEE
     return classes
 
 
-def score_texts(docs: DataFrame, training: Column, n_classes: int = N_CLASSES) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, n_classes: int | None = None) -> DataFrame:
     """Word-level base score and class-bigram score of every row of ``docs(doc_id, text)``.
 
     ``training`` is a condition on the columns of ``docs`` that says which rows
-    the model learns from. Returns ``doc_id``, ``trained``, ``n_tokens``, ``n_known``
+    the model learns from. Without ``n_classes``, their number follows from that of the units. Returns ``doc_id``, ``trained``, ``n_tokens``, ``n_known``
     (tokens seen in training), ``train_tokens``, and log10 probabilities
     ``base_score`` (words alone, add-one) and ``score`` (the model's).
     """
@@ -157,17 +335,23 @@ def score_texts(docs: DataFrame, training: Column, n_classes: int = N_CLASSES) -
     is_end = F.col("word") == F.encode(F.lit(END.decode()), "UTF-8")
     sent = counts.orderBy(is_end.desc(), F.desc("c"), "word").limit(SENT_COUNTS).toArrow()
     frequent = dict(zip(sent.column("word").to_pylist(), sent.column("c").to_pylist()))
-    own = [END, *(w for w in list(frequent)[:OWN_UNITS] if w != END)]  # the end token even if nothing was learned
-    units = Units({w: i for i, w in enumerate(own)}, ENDING_UNITS)
-    bigrams = count_unit_bigrams(learned, units)
-    classes = exchange_clustering(bigrams, n_classes)
-    member = np.eye(n_classes)[classes]
-    between = member.T @ bigrams @ member
+    often = counts.filter((F.col("c") >= LEAST_TIMES) & ~is_end).mapInArrow(_hashed, "hash long, c long").toArrow()
+    # The end token is a unit even if nothing was learned.
+    hashes = np.append(often.column("hash").to_numpy(), hash_words(pa.array([END], type=pa.binary())))
+    own, place, words_each = np.unique(hashes, return_inverse=True, return_counts=True)
+    units = Units(own, ENDING_UNITS)
+    times = np.bincount(place, weights=np.append(often.column("c").to_numpy(), frequent.get(END, 0)), minlength=len(units))
+    words_each = np.append(words_each, np.zeros(ENDING_UNITS, dtype=np.int64))
+    words_each[place[-1]] = END in frequent
+    rare = counts.filter((F.col("c") < LEAST_TIMES) & ~is_end).mapInArrow(_unit_of_words(units), "unit long, c long")
+    rare = rare.groupBy("unit").agg(F.sum("c").alias("n"), F.count("*").alias("v")).toPandas()  # a row for each ending
+    np.add.at(times, rare["unit"], rare["n"])
+    np.add.at(words_each, rare["unit"], rare["v"])
+    n_classes = n_classes or max(N_CLASSES, round(np.sqrt(len(own)) / 4))
+    first = np.append(np.argsort(-times[: len(own)], kind="stable")[:OWN_UNITS], np.arange(len(own), len(units)))
+    classes, between = cluster_units(unit_neighbours(learned, units), times, first, n_classes)
     steps = np.log10((between + 0.5) / (between.sum(axis=1, keepdims=True) + 0.5 * n_classes))
-
-    unit_words = counts.mapInArrow(_unit_of_words(units), "unit long, c long").groupBy("unit").agg(F.sum("c").alias("n"), F.count("*").alias("v")).toPandas()
-    in_class = np.zeros((n_classes, 2))
-    np.add.at(in_class, classes[unit_words["unit"]], unit_words[["n", "v"]].to_numpy(dtype=float))
+    in_class = np.column_stack([np.bincount(classes, weights=x, minlength=n_classes) for x in (times, words_each)])
     total, distinct = in_class.sum(axis=0)
     shares = np.log10(in_class.sum(axis=1) + 1)
 
@@ -186,10 +370,15 @@ def score_texts(docs: DataFrame, training: Column, n_classes: int = N_CLASSES) -
     )
 
 
+def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array(hash_words(batch.column("word"))), batch.column("c")], names=["hash", "c"])
+
+
 def _unit_of_words(units: Units) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(units.of(batch.column("word").to_pylist())), batch.column("c")], names=["unit", "c"])
+            yield pa.RecordBatch.from_arrays([pa.array(units.of(batch.column("word"))), batch.column("c")], names=["unit", "c"])
 
     return find
 
@@ -198,11 +387,11 @@ def _walk(units: Units, classes: np.ndarray, steps: np.ndarray, shares: np.ndarr
     """Follows each text through its classes and adds up what the sent counts tell."""
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end_class = classes[units.of([END])[0]]
+        end_class = classes[units.of(pa.array([END], type=pa.binary()))[0]]
         for batch in text_slices(batches):
             words = split_words(batch.column("text"))
             distinct = words.distinct.to_pylist()
-            stream, starts = _with_ends(words, classes[units.of(distinct)], end_class)
+            stream, starts = _with_ends(words, classes[units.of(words.distinct)], end_class)
             path = steps[np.insert(stream[:-1], 0, end_class), stream] - shares[stream]
             times = np.array([frequent.get(w, 0) for w in distinct], dtype=np.int64)
             known, _ = _with_ends(words, times, frequent.get(END, 0))

@@ -231,6 +231,33 @@ def test_rare_words_are_met_by_the_join(spark, monkeypatch):
         assert r.n_known == 31 and r.base_score == pytest.approx(full[r.doc_id].base_score)
 
 
+def test_one_unit_moves_to_the_likeliest_class():
+    rng = np.random.default_rng(3)
+    bigrams, classes = rng.poisson(2.0, (12, 12)).astype(float), rng.integers(0, 4, 12)
+    table = lambda c: np.eye(5)[c].T @ bigrams @ np.eye(5)[c]
+    xlogx = lambda x: (x * np.log(np.maximum(x, 1e-300))).sum()
+    likelihood = lambda b: xlogx(b) - xlogx(b.sum(axis=0)) - xlogx(b.sum(axis=1))
+    others = bigrams * (1 - np.eye(12))
+    found = class_ngrams.best_classes(table(classes), classes, others @ np.eye(5)[classes], others.T @ np.eye(5)[classes], np.diag(bigrams))
+    for unit in range(12):
+        tried = [likelihood(table(np.where(np.arange(12) == unit, k, classes))) for k in range(4)]
+        assert found[unit] == np.argmax(tried)
+
+
+@pytest.mark.parametrize("crowded", [100_000, 50])
+def test_words_with_one_ending_get_classes_of_their_own(spark, monkeypatch, crowded):
+    """Words of two kinds alternate; all end alike, and few are among the units clustered first."""
+    monkeypatch.setattr(class_ngrams, "OWN_UNITS", 12)
+    monkeypatch.setattr(class_ngrams, "_CROWDED", crowded)
+    rng = random.Random(2)
+    kinds = [[f"{kind}{i}ando" for i in range(40)] for kind in "xy"]
+    weights = [1 / (i + 1) for i in range(40)]
+    texts = [" ".join(rng.choices(kinds[(i + k) % 2], weights)[0] for k in range(30)) for i in range(400)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    held_out = [r for r in class_ngrams.score_texts(docs, F.col("doc_id") < 300, n_classes=4).collect() if not r.trained]
+    assert np.mean([r.score - r.base_score for r in held_out]) > 25 * np.log10(2)
+
+
 # --- toxicity
 
 
