@@ -13,7 +13,7 @@ per letter. A misspelled match counts less than an exact one, and a word that is
 usual in harmless text is no misspelling.
 
 Scoring. Matches of different words add up within a window, since abuse piles up
-where a lone match may be chance. Matches between quotation marks that open and close
+where a lone match may be chance; saying a word again there adds nothing. Matches between quotation marks that open and close
 within a window count for a fraction: they report what someone said. A logistic
 function of the highest window turns that into a score from 0 to 1.
 
@@ -160,23 +160,40 @@ def window_strengths(words: Words, automaton: LexiconAutomaton, window: int = WI
     if not len(words.codes):
         return out
     at = np.flatnonzero(weights[words.codes])
-    # Saying a word again adds nothing.
-    _, first = np.unique((np.searchsorted(words.row_starts, at, side="right") - 1) * len(tokens) + words.codes[at], return_index=True)
-    at = at[np.sort(first)]
+    # One number for all spellings of a word with marks around it.
+    numbers: dict[str, int] = {}
+    word = np.zeros(len(tokens), dtype=np.int64)
+    for i in np.flatnonzero(weights):
+        word[i] = numbers.setdefault(plain(tokens[i].decode()), len(numbers))
     marks = np.flatnonzero(np.array([any(q in t for q in _QUOTE_BYTES) for t in tokens])[words.codes])
     rows = np.searchsorted(words.row_starts, at, side="right") - 1
     value = weights[words.codes[at]]
     for row in np.unique(rows):
         first, last = np.searchsorted(rows, [row, row + 1])
-        place, mine = at[first:last], value[first:last].copy()
+        place, quoted = at[first:last], np.zeros(last - first, dtype=bool)
         held = marks[np.searchsorted(marks, words.row_starts[row]) : np.searchsorted(marks, words.row_starts[row + 1])]
         if len(held):
-            mine *= np.where(_quoted(place, [(int(p), tokens[words.codes[p]].decode()) for p in held], window), QUOTED, 1)
-        total = np.concatenate([[0], np.cumsum(mine)])
-        out[row] = (total[np.searchsorted(place, place + window)] - total[:-1]).max()
+            quoted = _quoted(place, [(int(p), tokens[words.codes[p]].decode()) for p in held], window)
+        out[row] = _best_window(place, word[words.codes[place]], value[first:last], quoted, window)
     return out
 
 
+def _best_window(place: np.ndarray, word: np.ndarray, value: np.ndarray, quoted: np.ndarray, window: int) -> float:
+    """The highest sum of values in a window, where each word counts once, by its best occurrence there."""
+    change = np.zeros(len(place) + 1)
+    # Any occurrence gives a word its quoted value, and one outside quotations the rest.
+    for some, share in ((np.arange(len(place)), QUOTED), (np.flatnonzero(~quoted), 1 - QUOTED)):
+        some = some[np.argsort(word[some], kind="stable")]
+        before = np.full(len(some), -1)
+        again = np.flatnonzero(word[some[1:]] == word[some[:-1]])
+        before[again + 1] = place[some[again]]
+        # It counts in windows that begin after the word's last occurrence before it.
+        first = np.searchsorted(place, np.maximum(before, place[some] - window) + 1)
+        np.add.at(change, first, share * value[some])
+        np.add.at(change, some + 1, -share * value[some])
+    return np.cumsum(change[:-1]).max()
+
+
 _QUOTE_BYTES = [q.encode() for q in _QUOTES]
 
 

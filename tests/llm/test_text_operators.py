@@ -285,6 +285,18 @@ def test_misspellings_count_and_quotations_do_not(spark, toxic_model):
     assert toxic_model.score(docs.filter("false")).count() == 0
 
 
+def test_each_window_counts_its_own_matches():
+    """Made-up insults: each word once a window, outside quotations if it stands there."""
+    found = toxicity.LexiconAutomaton(toxicity.Lexicon({"blorker": 4.0, "snizzle": 3.0}, frozenset()))
+    gap = " sol" * 50
+    cases = {
+        f"blorker{gap} snizzle{gap} blorker snizzle": 7.0, f'"blorker" sol{gap} blorker': 4.0, '"blorker" sol blorker': 4.0,
+        "blorker blorker snizzle blorker": 7.0, 'sol "blorker" sol': 1.0, f"blorker{gap} snizzle": 4.0,
+    }
+    strengths = toxicity.window_strengths(words.split_words(pa.array(list(cases))), found)
+    assert strengths == pytest.approx(list(cases.values()))
+
+
 def test_automaton_equals_edit_distance():
     lexicon = toxicity.Lexicon({"blorker": 5.0, "stupor": 4.0}, frozenset())
     found = toxicity.LexiconAutomaton(lexicon)
