@@ -104,7 +104,7 @@ class LexiconAutomaton:
         """Positions are (trie node, edits so far); a missing letter may follow for one edit."""
         closed = set(positions)
         for node, edits in positions:
-            if not edits and node:
+            if not edits:
                 closed.update((child, 1) for child in self.children[node].values())
         key = frozenset(closed)
         if key not in self.numbers:
@@ -123,7 +123,7 @@ class LexiconAutomaton:
             children = self.children[node]
             if letter in children:
                 reached.add((children[letter], edits))
-            if not edits and node:  # the first letter is taken to be right
+            if not edits:
                 reached.add((node, 1))
                 reached.update((child, 1) for other, child in children.items() if other != letter)
         self.next[state][letter] = found = self._state({(n, e) for n, e in reached if not e or (n, 0) not in reached})
@@ -263,16 +263,19 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
     # Of terms in the same documents, the longest is the most specific, and a whole word more so than its stem.
     best = likely.orderBy(F.desc("surprise"), F.desc(F.length("term") - stem.cast("int")), stem, "term").limit(20 * MOST_TERMS).collect()
     chosen: dict[str, float] = {}
+    spelled: dict[str, float] = {}  # words that a chosen stem covers, kept since stems match no misspellings
     covered: set[str] = set()  # all beginnings of chosen terms
     for row in best:
         term = row.term.removesuffix("*")
         within = any(term[:k] + "*" in chosen for k in range(SHORTEST_STEM, len(term) + 1))
-        if not within and not (row.term.endswith("*") and term in covered) and len(chosen) < MOST_TERMS:
+        if within and not row.term.endswith("*"):
+            spelled[row.term] = row.odds
+        elif not within and not (row.term.endswith("*") and term in covered) and len(chosen) < MOST_TERMS:
             chosen[row.term] = row.odds
             covered.update(term[:k] for k in range(1, len(term) + 1))
     harmless = terms.withColumn("odds", odds).filter((F.col("other") > 1) & (F.col("odds") < 1) & ~F.endswith("term", F.lit("*")))
     usual = harmless.orderBy(F.desc("other"), "term").limit(50 * MOST_TERMS).select("term").toArrow()
-    return Lexicon(chosen, frozenset(usual.column("term").to_pylist()))
+    return Lexicon(chosen | spelled, frozenset(usual.column("term").to_pylist()))
 
 
 def fit_scale(strength: np.ndarray, toxic: np.ndarray) -> Scale:

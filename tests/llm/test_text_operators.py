@@ -302,7 +302,7 @@ def test_automaton_equals_edit_distance():
     found = toxicity.LexiconAutomaton(lexicon)
 
     def near(word: str, term: str) -> bool:
-        edits = {term[:i] + term[i + 1 :] for i in range(1, len(term))} | {term[:i] + c + term[i + d :] for i in range(1, len(term) + 1) for c in "abklorstupe" for d in (0, 1)}
+        edits = {term[:i] + term[i + 1 :] for i in range(len(term))} | {term[:i] + c + term[i + d :] for i in range(len(term) + 1) for c in "abklorstupe" for d in (0, 1)}
         return word in edits
 
     rng = random.Random(3)
@@ -311,12 +311,22 @@ def test_automaton_equals_edit_distance():
         for _ in range(300):
             w = list(term)
             for _ in range(rng.randint(1, 2)):
-                at, how = rng.randrange(1, len(w)), rng.randrange(3)
+                at, how = rng.randrange(len(w)), rng.randrange(3)
                 w[at : at + (how > 0)] = [rng.choice("abklorstupe")] if how < 2 else []
             word = "".join(w)
             assert (found.weight(word) > 0) == (word == term or near(word, term)), word
 
 
+def test_words_under_a_stem_may_be_misspelled(spark):
+    """Made-up insults: the stem covers more toxic texts than either word."""
+    rng, harmless = random.Random(5), [a + b for a in WORDS for b in WORDS]
+    rows = [(" ".join(rng.choices(harmless, k=20) + ([rng.choice(["blorker", "blorkers"])] if i % 4 == 0 else []) + rng.choices(harmless, k=9)), i % 4 == 0) for i in range(600)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic boolean"))
+    assert any(t.endswith("*") for t in lexicon.weights)
+    found = toxicity.LexiconAutomaton(lexicon)
+    assert all(found.weight(w) > 0 for w in ("blorker", "blorkers", "blorkr", "xlorker", "lorker"))
+
+
 def test_learning_without_labels_or_texts(spark):
     model = toxicity.fit_toxicity(spark.createDataFrame([], "text string, toxic int"))
     assert model.score(spark.createDataFrame([(1, "x")], "doc_id long, text string")).first().score < 0.5
