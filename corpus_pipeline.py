@@ -18,6 +18,9 @@ from shopflow.llm.queries import tokenizer_file
 from shopflow.llm.toxicity import fit_toxicity
 from shopflow.session import fresh_folder, table_path
 
+# Text in a script that no known language uses falls into phrases of about one letter.
+LEAST_PHRASE_LETTERS = 1.5
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with a toxicity score below one half; the labels of any of them train the model."""
@@ -27,8 +30,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_unreadable(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in a language; those without text or letters go."""
-    return learn_languages(docs).identify(docs).filter(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    """Documents in a language; those without letters go, and those that no known language describes."""
+    model = learn_languages(docs)
+    if not model.languages:  # no document says its language, so letters must do
+        return docs.filter(F.col("text").rlike(r"[\p{L}\p{M}]"))
+    described = (F.col("lang_pred") != UNDETERMINED) & (F.col("phrase_letters") >= LEAST_PHRASE_LETTERS)
+    return model.identify(docs).filter(described).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

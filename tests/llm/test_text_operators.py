@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shopflow.llm import class_ngrams, language_id, mixture, near_duplicates, order_fingerprints, packing, token_counts, topk_search, toxicity, url_filter, words
 
 DOCS = "doc_id long, text string, lang string, source string, size string"
@@ -364,6 +365,14 @@ def test_phrases_are_the_longest_matches():
             assert found[lang, row] == n
 
 
+def test_only_texts_that_a_language_describes_are_readable(spark):
+    rows = [(i, text_of(i, 40), "es") for i in range(30)] + [(30, "sol y mar", None), (31, "今天天气很好我们去公园散步", None), (32, "12 34", None), (33, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = lambda d: sorted(r.doc_id for r in corpus_pipeline.drop_unreadable(spark, d, "").collect())
+    assert kept(docs) == [*range(31)]
+    assert kept(docs.withColumn("lang", F.lit(None).cast("string"))) == [*range(32)]
+
+
 def test_languages_of_odd_texts(spark, odd_docs, no_docs):
     other = spark.createDataFrame([(500 + i, "the quick brown fox jumps over a lazy dog " * (1 + i % 3), "en", "s", "x") for i in range(9)], DOCS)
     model = language_id.learn_languages(odd_docs.union(other))
