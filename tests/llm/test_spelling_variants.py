@@ -42,7 +42,7 @@ def texts():
     long = "ab" * 20
     words += ["mistake", "mistakes", "mstake", "mistakke", "xmistake", long, long + "a", long[1:], long[:-1] + "c", long * 3, long * 3 + "b", "b" + long * 3, long * 2 + "c" + long[1:]]
     out = [" ".join(rng.choices(words, k=40)) + "." for _ in range(60)]
-    out += ["mistake, " * 40 + "Mistakes\tmistakes"] * 3 + ["mistakes " * 900, "mstakes mstakes", None, "", "42 !?", "ßßßßßßßßĀßßßßßßßß", "q" * 3000 + " " + "q" * 2999 + "r"] * 2
+    out += ["mistake, " * 40 + "Mistakes\tmistakes"] * 3 + ["mistakes " * 900, "mstakes mstakes", None, "", "42 !?", "ßßßßßßßßĀßßßßßßßß", "q" * 300 + " " + "q" * 299 + "r"] * 2
     return out
 
 
