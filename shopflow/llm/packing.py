@@ -43,21 +43,24 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.known: dict[str, bytes] = {}
 
     def of(self, words: list[str]) -> list[bytes]:
         """The ids of each word as unsigned 32-bit little-endian numbers."""
+        known = self.known
+        if len(known) > _REMEMBERED:
+            known.clear()
+        new = [w for w in words if w not in known]
         # A closing mark after a letter or digit is a token of its own, so "end." shares the ids of "end".
-        parts = [(w[:-1], w[-1]) if w[-1] in ".,;:!?" and len(w) > 1 and w[-2].isalnum() else (w, "") for w in words]
-        if len(self.known) > _REMEMBERED:
-            self.known.clear()
-        new = list({p for pair in parts for p in pair if p not in self.known})
-        for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        # The tokenizer sees lower case, in which a letter may end in a mark that joins the next one.
+        parts = {w: (w[:-1], w[-1]) for w in new if w[-1] in ".,;:!?" and len(w) > 1 and w[-2].lower()[-1].isalnum()}
+        whole = list({p for w in new for p in parts.get(w, (w,)) if p not in known})
+        for word, encoding in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
             ids = encoding.ids
-            self.known[word] = pack(f"<{len(ids)}I", *ids)
-        known = self.known
-        return [known[a] + known[b] if b else known[a] for a, b in parts]
+            known[word] = pack(f"<{len(ids)}I", *ids)
+        for word, (stem, mark) in parts.items():
+            known[word] = known[stem] + known[mark]
+        return [known[w] for w in words]
 
 
 def _cut(definition: str, sequence_length: int, end_id: int, with_ids: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
