@@ -32,13 +32,18 @@ UNDETERMINED = "und"
 PASSAGES, PASSAGE_CHARS = 120, 300
 BLOCK = 2048
 _LAST = 0x110000
+# Steps that a table may hold (4 bytes each); four Latin languages take 10 million.
+_TABLE_STEPS = 40_000_000
 # The choice of passages is sent to every task up to this many rows (about 30 bytes each).
 _BROADCAST_ROWS = 200_000
 
 
 def _letters() -> np.ndarray:
-    """For each code point, whether it is a letter or a mark on one."""
-    return np.array([unicodedata.category(chr(c))[0] in "LM" for c in range(0x30000)] + [False] * (_LAST - 0x30000))
+    """For each code point 2 if it is a letter, 1 if it is a mark such as an accent, else 0."""
+    kinds = np.zeros(_LAST, dtype=np.uint8)
+    # No letters are assigned beyond.
+    kinds[:0x40000] = [{"L": 2, "M": 1}.get(unicodedata.category(chr(c))[0], 0) for c in range(0x40000)]
+    return kinds
 
 
 def letter_stream(texts: pa.Array, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,7 +52,7 @@ def letter_stream(texts: pa.Array, letters: np.ndarray) -> tuple[np.ndarray, np.
     sizes = pc.utf8_length(lowered).to_numpy(zero_copy_only=False)
     points = np.frombuffer("".join(lowered.to_pylist()).encode("utf-32-le"), dtype=np.uint32)
     rows = np.repeat(np.arange(len(sizes)), sizes)
-    solid = letters[points]
+    solid = letters[points] > 0
     kept = solid.copy()
     kept[1:] |= solid[:-1]  # the first other character after a letter is the space
     return np.where(solid, points, 32)[kept], rows[kept]
@@ -112,17 +117,12 @@ class LanguageModel(NamedTuple):
         return docs.select(*[f"`{c}`" for c in columns]).mapInArrow(judge, f"{fields}, lang_pred string, score double, phrase_letters double")
 
 
-class CrossParser:
-    """All languages' automata as one table of steps."""
+class DenseSteps:
+    """Automata as one table with a row for each state and a column for each letter."""
 
-    def __init__(self, model: LanguageModel):
-        self.letters = _letters()
-        alphabet = sorted(set("".join(model.samples)) - {"\n"})
+    def __init__(self, automata: list[list[dict[str, int]]], alphabet: list[str]):
         self.width = len(alphabet) + 1  # the last column: characters of no sample
-        self.codes = np.full(_LAST, len(alphabet), dtype=np.uint8 if self.width < 256 else np.uint16)
-        self.codes[[ord(c) for c in alphabet]] = np.arange(len(alphabet))
         column = {c: i for i, c in enumerate(alphabet)}
-        automata = [suffix_automaton(s) for s in model.samples]
         sizes = [len(a) for a in automata]
         self.starts = np.concatenate([[0], np.cumsum(sizes)])[:-1] * self.width
         # A step holds twice the place of the next state's row, and 1 if a new phrase begins there.
@@ -140,11 +140,63 @@ class CrossParser:
                     if letter in column:
                         part[state, column[letter]] = 2 * (start + target * self.width)
         self.steps = self.steps.ravel()
+
+    def step(self, state: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """Twice the next state of each language and text, and 1 if a new phrase begins there."""
+        return self.steps[state + codes]
+
+
+class SparseSteps:
+    """Automata as sorted pairs of state and letter, for scripts with thousands of letters."""
+
+    def __init__(self, automata: list[list[dict[str, int]]], alphabet: list[str]):
+        self.width = len(alphabet) + 1
+        column = {c: i for i, c in enumerate(alphabet)}
+        self.starts = np.concatenate([[0], np.cumsum([len(a) for a in automata])])[:-1]
+        self.begin = np.repeat(2 * self.starts[:, None] + 1, self.width, axis=1)
+        edges = []
+        for language, (start, steps) in enumerate(zip(self.starts.tolist(), automata)):
+            for letter, target in steps[0].items():
+                if letter in column:
+                    self.begin[language, column[letter]] = 2 * (start + target) + 1
+            edges += [((start + state) * self.width + column[letter], 2 * (start + target)) for state, row in enumerate(steps) for letter, target in row.items() if letter in column]
+        self.pairs, self.targets = np.array(sorted(edges), dtype=np.int64).reshape(-1, 2).T.copy()
+
+    def step(self, state: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        pairs = state.astype(np.int64) * self.width + codes
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pairs, self.targets[at], self.begin[:, codes])
+
+
+class CrossParser:
+    """All languages' automata; those with few letters share a table, the others are kept sparse."""
+
+    def __init__(self, model: LanguageModel):
+        self.letters = _letters()
+        self.languages = len(model.languages)
         self.bits = np.log(max(map(len, model.samples), default=2))
+        automata = [suffix_automaton(s) for s in model.samples]
+        alphabets = [set(s) - {"\n"} for s in model.samples]
+        tabled: list[int] = []
+        letters: set[str] = set()
+        states = 0
+        for i in sorted(range(self.languages), key=lambda i: len(alphabets[i])):
+            if (states + len(automata[i])) * (len(letters | alphabets[i]) + 1) > _TABLE_STEPS:
+                break
+            tabled.append(i)
+            letters |= alphabets[i]
+            states += len(automata[i])
+        sparse = [i for i in range(self.languages) if i not in tabled]
+        self.groups = []
+        for kind, members in ((DenseSteps, sorted(tabled)), (SparseSteps, sparse)):
+            if members:
+                alphabet = sorted(set().union(*[alphabets[i] for i in members]))
+                codes = np.full(_LAST, len(alphabet), dtype=np.uint8 if len(alphabet) < 255 else np.int32)
+                codes[[ord(c) for c in alphabet]] = np.arange(len(alphabet))
+                self.groups.append((members, codes, kind([automata[i] for i in members], alphabet)))
 
     def phrases(self, stream: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
         """Phrases per language and row."""
-        codes = self.codes[stream]
         row_starts = np.searchsorted(rows, np.arange(n_rows + 1))
         n_blocks = -(-np.diff(row_starts) // BLOCK)
         owner = np.repeat(np.arange(n_rows), n_blocks)
@@ -152,31 +204,35 @@ class CrossParser:
         sizes = np.minimum(row_starts[owner + 1] - begins, BLOCK)
         order = np.argsort(-sizes, kind="stable")
         owner, begins, sizes = owner[order], begins[order], sizes[order]
-        state = np.repeat(self.starts[:, None], len(owner), axis=1).astype(np.int32)
-        counts = np.ones((len(self.starts), len(owner)), dtype=np.int32)
         active = len(owner) - np.searchsorted(sizes[::-1], np.arange(BLOCK), side="right")
-        for at, n in enumerate(active):
-            if not n:
-                break
-            step = self.steps[state[:, :n] + codes[begins[:n] + at]]
-            if at:
-                counts[:, :n] += step & 1
-            state[:, :n] = step >> 1
-        return np.stack([np.bincount(owner, weights=c, minlength=n_rows) for c in counts])
+        found = np.zeros((self.languages, n_rows))
+        for members, code_of, automata in self.groups:
+            codes = code_of[stream]
+            state = np.repeat(automata.starts[:, None], len(owner), axis=1).astype(np.int32)
+            counts = np.ones((len(members), len(owner)), dtype=np.int32)
+            for at, n in enumerate(active):
+                if not n:
+                    break
+                step = automata.step(state[:, :n], codes[begins[:n] + at])
+                if at:
+                    counts[:, :n] += step & 1
+                state[:, :n] = step >> 1
+            found[members] = [np.bincount(owner, weights=c, minlength=n_rows) for c in counts]
+        return found
 
     def judge(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         stream, rows = letter_stream(texts, self.letters)
         n = len(texts)
         lettered = np.bincount(rows, weights=stream != 32, minlength=n)
-        if not len(self.starts):
+        if not self.languages:
             return np.zeros(n, dtype=np.int64), np.zeros(n), np.zeros(n)
         phrases = self.phrases(stream, rows, n)
         best = phrases.argmin(axis=0)
         least = phrases.min(axis=0)
         # Naming a phrase takes the logarithm of the sample's length.
         share = 1 / np.exp(-np.minimum((phrases - least) * self.bits, 700)).sum(axis=0)
-        known = lettered > 0
-        return np.where(known, best, len(self.starts)), np.where(known, share, 0.0), np.where(known, lettered / np.maximum(least, 1), 0.0)
+        known = np.bincount(rows, weights=self.letters[stream] == 2, minlength=n) > 0
+        return np.where(known, best, self.languages), np.where(known, share, 0.0), np.where(known, lettered / np.maximum(least, 1), 0.0)
 
 
 def learn_languages(labelled: DataFrame, passages: int = PASSAGES, passage_chars: int = PASSAGE_CHARS) -> LanguageModel:
@@ -190,7 +246,9 @@ def learn_languages(labelled: DataFrame, passages: int = PASSAGES, passage_chars
     chosen = reliable_checkpoint(chosen)  # at most one row for each language and passage
     if chosen.count() <= _BROADCAST_ROWS:
         chosen = F.broadcast(chosen)
-    taken = rows.join(chosen, ["lang", "hash"]).groupBy("lang", "hash").agg(F.min(F.substring("text", 1, passage_chars)).alias("text"))
+    # Anywhere in the text, so that common openings count no more than the rest.
+    place = (F.pmod("hash", F.greatest(F.length("text") - passage_chars, F.lit(0)) + 1) + 1).cast("int")
+    taken = rows.join(chosen, ["lang", "hash"]).groupBy("lang", "hash").agg(F.min(F.substring("text", place, F.lit(passage_chars))).alias("text"))
     found = taken.orderBy("lang", "hash").toPandas()
     letters = _letters()
     samples = {}

@@ -73,6 +73,20 @@ def test_packing_holds_every_token_once_and_in_place(odd_docs):
         assert sum(p[1] for p in parts) <= 64
 
 
+def test_ids_are_those_of_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    with open(tokenizer("word_bpe_49k.json"), encoding="utf-8") as source:
+        definition = source.read()
+    plain, ids_of = Tokenizer.from_str(definition), packing.WordIds(definition)
+    rng = random.Random(6)
+    parts = ["İ", "i", "é", "e\u0301", "ß", "Σ", "9", "½", "語", "🙂", "'s", ".", ",", "!", "<|endoftext|>", "<|", "|>", "_", "\u00a0"]
+    texts = ["BELEDİYESİ.", "a<|endoftext|>.", "end."] + ["".join(rng.choices(parts, k=rng.randrange(1, 7))) for _ in range(3000)]
+    for _ in range(2):  # remembered words as well
+        for text, data in zip(texts, ids_of.of(texts)):
+            assert np.frombuffer(data, dtype="<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
+
+
 def test_plan_is_best_fit_decreasing():
     rng = random.Random(5)
     counts = {rng.randint(1, 40): rng.randint(1, 30) for _ in range(15)}
@@ -349,7 +363,9 @@ def test_suffix_automaton_accepts_exactly_the_substrings():
     assert reached == parts
 
 
-def test_phrases_are_the_longest_matches():
+@pytest.mark.parametrize("table_steps", [0, language_id._TABLE_STEPS])
+def test_phrases_are_the_longest_matches(monkeypatch, table_steps):
+    monkeypatch.setattr(language_id, "_TABLE_STEPS", table_steps)
     model = language_id.LanguageModel(["a", "b"], ["el gato come pan", "the cat eats bread"])
     texts = ["El gato, the pan!", "", "zz9z", "come   bread"]
     stream, rows = language_id.letter_stream(pa.array(texts), language_id._letters())
@@ -373,6 +389,25 @@ def test_only_texts_that_a_language_describes_are_readable(spark):
     assert kept(docs.withColumn("lang", F.lit(None).cast("string"))) == [*range(32)]
 
 
+def test_scripts_with_thousands_of_letters(spark):
+    """Made-up texts of random letters, at the default size of samples."""
+    rng = random.Random(12)
+    scripts = {"en": range(97, 123), "zh": range(0x4E00, 0x7000), "ja": [*range(0x3041, 0x30FA), *range(0x7000, 0x8000)], "ko": range(0xAC00, 0xD700)}
+    words = {lang: ["".join(chr(rng.choice(letters)) for _ in range(4)) for _ in range(3000)] for lang, letters in scripts.items()}
+    rows = [(f"{' '.join(rng.choices(words[lang], k=80))}", lang) for lang in scripts for _ in range(130)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    model = language_id.learn_languages(docs.limit(480))
+    assert [len(members) for members, *_ in model.parser().groups][0] >= 1
+    assert all(r.lang_pred == r.lang for r in model.identify(docs).collect())
+
+
+def test_only_letters_make_a_language(spark):
+    model = language_id.LanguageModel(["es"], ["el gato come pan"])
+    texts = {"\u2764\ufe0f \U0001f44d": "und", "\u0301": "und", "\U00030000": "es", "e\u0301l": "es", "12": "und"}
+    found = model.identify(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert {r.text: r.lang_pred for r in found} == texts
+
+
 def test_languages_of_odd_texts(spark, odd_docs, no_docs):
     other = spark.createDataFrame([(500 + i, "the quick brown fox jumps over a lazy dog " * (1 + i % 3), "en", "s", "x") for i in range(9)], DOCS)
     model = language_id.learn_languages(odd_docs.union(other))
