@@ -30,8 +30,8 @@ from shopflow.session import reliable_checkpoint
 SEQUENCE_LENGTH = 4096
 END_ID = 1
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-# Distinct words whose ids a task remembers before it starts afresh.
-_REMEMBERED = 500_000
+# Distinct words whose ids a task remembers, at about 250 bytes each, give or take those of one slice.
+_REMEMBERED = 1_000_000
 # A plan up to this many rows (about 40 bytes each) is sent to every task.
 _BROADCAST_ROWS = 200_000
 
@@ -44,13 +44,20 @@ class WordIds:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def of(self, words: list[str]) -> list[bytes]:
         """The ids of each word as unsigned 32-bit little-endian numbers."""
-        known = self.known
-        if len(known) > _REMEMBERED:
-            known.clear()
-        new = [w for w in words if w not in known]
+        if len(self.known) > _REMEMBERED // 2:
+            self.known, self.older = {}, self.known  # words that come again are taken over
+        known, older = self.known, self.older
+        new = []
+        for word in words:
+            if word not in known:
+                if word in older:
+                    known[word] = older[word]
+                else:
+                    new.append(word)
         # A closing mark after a letter or digit is a token of its own, so "end." shares the ids of "end".
         # The tokenizer sees lower case, in which a letter may end in a mark that joins the next one.
         parts = {w: (w[:-1], w[-1]) for w in new if w[-1] in ".,;:!?" and len(w) > 1 and w[-2].lower()[-1].isalnum()}
