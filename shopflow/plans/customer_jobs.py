@@ -1,4 +1,4 @@
-"""Jobs over the landed purchases that are about customers: who they are, what they buy together, and how many come back."""
+"""Jobs over the landed purchases that are about people: who customers are, what they buy together, how many come back, and whom to audit."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopflow.operators import buyers, item_sets, linkage
+from shopflow.operators import buyers, item_sets, linkage, suspicion
 from shopflow.session import fresh_folder, read_table
 
 JANUARY = (dt.date(2026, 1, 1), dt.date(2026, 1, 31))
@@ -33,6 +33,11 @@ def store_buyers_of_periods(
     return buyers.buyers_of_periods(spark.read.schema("storeId string, day date, buyers binary").parquet(summaries), first, second)
 
 
+def employees_to_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees by how unlikely their number of purchases without takings is."""
+    return suspicion.employees_to_audit(read_table(spark, tables_dir, "purchase_rows"))
+
+
 # DuckDB statement with the exact numbers, over a view named purchase_rows.
 STORE_BUYERS_SQL = """
 WITH visits AS (
