@@ -1,4 +1,4 @@
-"""Who buys what else: purchases that follow another one, and items that share their buyers."""
+"""Who buys what else: purchases that follow another one, items that share their buyers, and what to recommend."""
 
 from __future__ import annotations
 
@@ -45,23 +45,21 @@ def latest_before(purchases: DataFrame, first: str = "coffee", then: str = "elec
     )
 
 
-def bought_together(purchases: DataFrame, min_customers: int = 2) -> DataFrame:
-    """Pairs of items that at least ``min_customers`` customers have both bought, and their lift.
+def _baskets(purchases: DataFrame) -> DataFrame:
+    """Each customer's items once; rows without a customer or an item are left out."""
+    bought = purchases.filter(F.col("customerId").isNotNull() & F.col("itemPurchased").isNotNull())
+    return reliable_checkpoint(bought.select("customerId", F.col("itemPurchased").alias("item")).distinct())
 
-    The lift is how many times more customers bought both than if the two were
-    bought independently. Buying an item again changes nothing; rows without a
-    customer or an item are left out.
 
-    Items with too few buyers go before any pairing, and items travel as
-    numbers. A customer's items are cut into blocks, and each two blocks are
-    paired on their own, so a customer who bought nearly everything spreads
-    over many tasks.
+def _common_buyers(bought: DataFrame, min_customers: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Items with their ``buyers`` and a ``code``, baskets of codes, and the number of ``customers`` of each pair ``a < b``.
+
+    Codes follow the order of the item texts. Items with too few buyers go before any pairing.
+    A customer's items are cut into blocks, and each two blocks are paired on
+    their own, so a customer who bought nearly everything spreads over many tasks.
     """
-    bought = purchases.filter(F.col("customerId").isNotNull() & F.col("itemPurchased").isNotNull())
-    bought = reliable_checkpoint(bought.select("customerId", F.col("itemPurchased").alias("item")).distinct())
-    customers = bought.agg(F.countDistinct("customerId")).first()[0]
     items = bought.groupBy("item").agg(F.count("*").alias("buyers")).filter(F.col("buyers") >= min_customers)
-    items = reliable_checkpoint(items.withColumn("code", F.monotonically_increasing_id()))
+    items = reliable_checkpoint(items.orderBy("item").withColumn("code", F.monotonically_increasing_id()))
 
     baskets = bought.join(items.select("item", "code"), "item").select("customerId", "code")
     blocks = baskets.groupBy("customerId").agg(F.ceil(F.count("*") / BASKET_BLOCK).cast("int").alias("blocks"))
@@ -70,12 +68,50 @@ def bought_together(purchases: DataFrame, min_customers: int = 2) -> DataFrame:
     one = dealt.select("customerId", F.col("block").alias("left"), every.alias("right"), F.col("code").alias("a"))
     other = dealt.select("customerId", every.alias("left"), F.col("block").alias("right"), F.col("code").alias("b"))
     pairs = one.join(other, ["customerId", "left", "right"]).filter("a < b").groupBy("a", "b").agg(F.count("*").alias("customers"))
-    pairs = pairs.filter(F.col("customers") >= min_customers)
+    return items, baskets, pairs.filter(F.col("customers") >= min_customers)
+
+
+def bought_together(purchases: DataFrame, min_customers: int = 2) -> DataFrame:
+    """Pairs of items that at least ``min_customers`` customers have both bought, and their lift.
+
+    The lift is how many times more customers bought both than if the two were
+    bought independently. Buying an item again changes nothing; rows without a
+    customer or an item are left out.
+    """
+    bought = _baskets(purchases)
+    customers = bought.agg(F.countDistinct("customerId")).first()[0]
+    items, _, pairs = _common_buyers(bought, min_customers)
 
     named = lambda code: items.select(F.col("code").alias(code), F.struct("item", "buyers").alias(f"item_of_{code}"))
     pairs = pairs.join(named("a"), "a").join(named("b"), "b")
     independent = F.col("item_of_a.buyers").cast("double") * F.col("item_of_b.buyers")
     return pairs.select(
-        F.least("item_of_a.item", "item_of_b.item").alias("item_a"), F.greatest("item_of_a.item", "item_of_b.item").alias("item_b"),
+        F.col("item_of_a.item").alias("item_a"), F.col("item_of_b.item").alias("item_b"),
         "customers", (F.col("customers") * F.lit(float(customers)) / independent).alias("lift"),
     )
+
+
+def recommended_items(purchases: DataFrame, n: int = 5) -> DataFrame:
+    """For each customer up to ``n`` items they haven't bought, by their likeness to those they have.
+
+    Two items are as alike as the cosine of their sets of buyers. An item's
+    score is the sum of its likeness to each item in the basket, rounded to 6
+    decimals; of equal scores the item first in code-point order wins.
+
+    Each item's neighbours are joined to the baskets that hold it, and scores are added up
+    before and after the shuffle by customer and item, so neither a
+    popular item nor a customer with a long basket lands in one task.
+    """
+    items, baskets, pairs = _common_buyers(_baskets(purchases), 1)
+    buyers = lambda code: items.select(F.col("code").alias(code), F.col("buyers").alias(f"buyers_{code}"))
+    alike = F.col("customers") / F.sqrt(F.col("buyers_a").cast("double") * F.col("buyers_b"))
+    pairs = pairs.join(buyers("a"), "a").join(buyers("b"), "b").select("a", "b", alike.alias("likeness"))
+    # An item is its own neighbour without any likeness: that marks what the customer has.
+    own = items.select(F.col("code").alias("has"), F.col("code").alias("other"), F.lit(None).cast("double").alias("likeness"))
+    neighbours = reliable_checkpoint(pairs.toDF("has", "other", "likeness").union(pairs.select("b", "a", "likeness")).union(own))
+
+    scores = baskets.withColumnRenamed("code", "has").join(neighbours, "has").groupBy("customerId", "other")
+    scores = scores.agg(F.round(F.sum("likeness"), 6).alias("score"), F.count_if(F.col("likeness").isNull()).alias("bought"))
+    best = Window.partitionBy("customerId").orderBy(F.desc("score"), "other")
+    best = scores.filter("bought = 0 and score > 0").withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= n)
+    return best.join(items.select(F.col("code").alias("other"), "item"), "other").select("customerId", "rank", "item", "score")

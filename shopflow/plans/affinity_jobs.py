@@ -26,7 +26,12 @@ def items_bought_together(spark: SparkSession, tables_dir: str, min_customers: i
     return affinity.bought_together(read_table(spark, tables_dir, "purchase_rows"), min_customers)
 
 
-# DuckDB statement of the same result, over a view named purchase_rows.
+def recommend_items(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """Up to ``n`` items for each customer, by what other customers buy together."""
+    return affinity.recommended_items(read_table(spark, tables_dir, "purchase_rows"), n)
+
+
+# DuckDB statements of the same results, over a view named purchase_rows.
 ITEM_PAIRS_SQL = """
 WITH bought AS (
   SELECT DISTINCT customerId, itemPurchased AS item FROM purchase_rows WHERE customerId IS NOT NULL AND itemPurchased IS NOT NULL),
@@ -38,3 +43,18 @@ SELECT item_a, item_b, customers,
        CAST(customers AS DOUBLE) * (SELECT count(DISTINCT customerId) FROM bought) / (CAST(a.n AS DOUBLE) * b.n) AS lift
 FROM pairs JOIN buyers a ON a.item = item_a JOIN buyers b ON b.item = item_b
 """
+
+RECOMMENDED_ITEMS_SQL = """
+WITH bought AS (
+  SELECT DISTINCT customerId, itemPurchased AS item FROM purchase_rows WHERE customerId IS NOT NULL AND itemPurchased IS NOT NULL),
+buyers AS (SELECT item, count(*) AS n FROM bought GROUP BY 1),
+alike AS (
+  SELECT x.item AS has, y.item AS other, count(*) / sqrt(any_value(a.n)::DOUBLE * any_value(b.n)) AS likeness
+  FROM bought x JOIN bought y ON x.customerId = y.customerId AND x.item <> y.item
+  JOIN buyers a ON a.item = x.item JOIN buyers b ON b.item = y.item GROUP BY 1, 2),
+scores AS (
+  SELECT customerId, other AS item, round(sum(likeness), 6) AS score
+  FROM bought JOIN alike ON item = has GROUP BY 1, 2)
+SELECT customerId, CAST(row_number() OVER (PARTITION BY customerId ORDER BY score DESC, item) AS INTEGER) AS rank, item, score
+FROM scores ANTI JOIN bought USING (customerId, item) WHERE score > 0 QUALIFY rank <= 5
+"""

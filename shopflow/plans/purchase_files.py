@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopflow.operators import reports, transforms
+from shopflow.operators import misspellings, reports, transforms
 from shopflow.schemas import PURCHASE_FIELDS
 from shopflow.session import read_table
 
@@ -23,6 +23,11 @@ def mask_card(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _purchases(spark, tables_dir).transform(transforms.mask_cards).select(*transforms.PURCHASE_COLUMNS)
 
 
+def misspelled_names(spark: SparkSession, tables_dir: str, max_distance: int = 2) -> DataFrame:
+    """Items and departments that look like misspellings of more common ones."""
+    return misspellings.misspelled_names(_purchases(spark, tables_dir), max_distance)
+
+
 def purchase_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pattern record of every purchase."""
     return _purchases(spark, tables_dir).transform(transforms.purchase_patterns)

@@ -65,3 +65,20 @@ def test_item_pairs_ignore_repeats_and_missing_values(spark):
     assert once == [("cup", "tea", 2, pytest.approx(2 * 4 / (2 * 3)))]
     assert [tuple(r) for r in affinity.bought_together(df.union(df)).collect()] == once
     assert affinity.bought_together(df.filter(F.lit(False))).count() == 0
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_recommendations_match_sql(spark, data_root, tables):
+    tables = f"{data_root}/{tables}"
+    df = affinity_jobs.recommend_items(spark, tables)
+    assert df.columns == ["customerId", "rank", "item", "score"]
+    assert_same_rows(spark_rows(df, df.columns), duck_rows(duckdb_views(tables), affinity_jobs.RECOMMENDED_ITEMS_SQL, df.columns))
+
+
+def test_recommendations_skip_what_was_bought(spark):
+    rows = [("x", "tea"), ("x", "cup"), ("y", "tea"), ("y", "pan"), ("z", "cup"), ("z", "cup"), (None, "tea"), ("w", None), ("v", "mat")]
+    df = spark.createDataFrame(rows, "customerId string, itemPurchased string")
+    found = sorted(tuple(r) for r in affinity.recommended_items(df).collect())
+    assert found == [("x", 1, "pan", 0.707107), ("y", 1, "cup", 0.5), ("z", 1, "tea", 0.5)]
+    assert sorted(tuple(r) for r in affinity.recommended_items(df.union(df), n=1).collect()) == found
+    assert affinity.recommended_items(df.limit(0)).count() == 0
