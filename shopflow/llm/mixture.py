@@ -3,9 +3,11 @@
 Each source gets a share of the wanted words by weight, at most ``max_copies``
 times what it has; what a full source leaves over goes to the others by weight.
 A source whose target is, say, 1.4 times its size contributes every document
-once for certain. The remaining 0.4 is a sample of fixed size: documents are
-ranked by random odds divided by the odds of their inclusion, and taken in that
-order until the source's words are reached.
+once for certain. The remaining 0.4 is a sample of fixed size with unequal
+chances, in proportion to a preference. A document whose chance would reach 1 is
+taken for certain, and the others share what is left. These are ranked by random
+odds divided by the odds of their inclusion, and taken in that order until the
+source's words are reached.
 
 The random numbers are hashes of the document, so reruns agree and repeated
 rows stand or fall together. Only built-in functions are used. Rows are never
@@ -27,12 +29,19 @@ from shopflow.session import reliable_checkpoint
 RANGE_ROWS = 5_000
 # What is decided for each source is sent to every task up to this many sources (about 100 bytes each).
 _BROADCAST_ROWS = 100_000
+# Preferences are rounded to this many steps for each doubling, so a source has few levels of them.
+PREFERENCE_STEPS = 8
 
 
 def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def longer_texts() -> Column:
+    """A mild preference for long texts: one of 4,000 characters is twice as likely as one of 60."""
+    return F.log2(F.coalesce(F.length("text"), F.lit(0)) + F.lit(2))
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max_copies: int) -> DataFrame:
     """``source``, ``source_size`` and ``target`` for one row of ``(source, source_size)`` per source.
 
@@ -54,18 +63,22 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max
 
 
 def mix_sources(
-    docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, max_copies: int = 2, preference: str | None = None, seed: int = 11
+    docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, max_copies: int = 2, preference: Column | None = None, seed: int = 11
 ) -> DataFrame:
     """The columns of ``docs`` and ``size``, ``source_size``, ``target`` and ``copies``.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``. ``copies`` is how often
-    the mix takes the document. ``preference`` names a column of positive
-    numbers that make a document likelier to be sampled within its source;
-    nulls and others count as 1. Columns of ``docs`` named like the four added ones
+    the mix takes the document. ``preference`` gives positive
+    numbers; a document with twice the number is sampled twice as likely within
+    its source, up to certainty. Nulls and others count as 1. Columns of ``docs`` named like the four added ones
     are replaced.
     """
     spark = docs.sparkSession
-    liked = F.lit(1.0) if preference is None else F.when(F.col(preference) > 0, F.col(preference).cast("double")).otherwise(1.0)
+    liked = F.lit(1.0)
+    if preference is not None:
+        number = preference.cast("double")
+        steps = F.round(F.log2(F.when((number > 0) & (number < float("inf")), number).otherwise(1.0)) * PREFERENCE_STEPS)
+        liked = F.pow(F.lit(2.0), steps / PREFERENCE_STEPS)
     drawn = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text")), 11) + 0.5) * F.lit(2.0**-53)
     # Numbered columns cannot clash with added ones.
     numbered = {name: f"_column_{i}" for i, name in enumerate(docs.columns)}
@@ -76,28 +89,35 @@ def mix_sources(
     )
     rows = reliable_checkpoint(measured.select("_of", "_size", "_drawn", "_liked"))
 
-    per_source = rows.groupBy("_of").agg(F.sum("_size").alias("source_size"), F.sum(F.col("_size") * F.col("_liked")).alias("_liked_size"), F.count("*").alias("_rows"))
+    levels = reliable_checkpoint(rows.groupBy("_of", "_liked").agg(F.sum("_size").alias("_words"), F.count("*").alias("_rows")))
+    per_source = levels.groupBy("_of").agg(F.sum("_words").alias("source_size"), F.sum("_rows").alias("_rows"))
     per_source = per_source.withColumn("source", F.col("_of.source"))
     targets = source_targets(per_source.select("source", "source_size"), weights, share, max_copies)
     targets = targets.select(F.struct("source").alias("_of"), "target")
     plan = per_source.drop("source").join(targets, "_of")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    plan = plan.withColumn("_whole", F.floor(rate + 1e-12)).withColumn("_left", F.greatest(F.lit(0.0), F.col("target") - F.col("_whole") * F.col("source_size")))
-    # The chance of a document is its share of what is left, in proportion to its preference.
-    plan = plan.withColumn("_chance", F.when(F.col("_liked_size") > 0, F.col("_left") / F.col("_liked_size")).otherwise(0.0))
-    plan = plan.withColumn("_ranges", F.ceil(F.col("_rows") / RANGE_ROWS))
-    plan = reliable_checkpoint(plan)
+    plan = plan.withColumn("_whole", F.floor(rate + 1e-12)).withColumn("_rest", F.greatest(F.lit(0.0), F.col("target") - F.col("_whole") * F.col("source_size")))
+    plan = reliable_checkpoint(plan.withColumn("_ranges", F.ceil(F.col("_rows") / RANGE_ROWS)))
     small = plan.count() <= _BROADCAST_ROWS
     sent = lambda by_source: F.broadcast(by_source) if small else by_source
 
+    # From the most preferred level down: if all above it are certain, what chance is left for each unit of preference?
+    down = Window.partitionBy("_of").orderBy(F.desc("_liked"))
+    odd = levels.filter("_words > 0").join(sent(plan.filter("_rest > 0").select("_of", "_rest")), "_of")
+    odd = odd.withColumn("_left", F.col("_rest") - F.coalesce(F.sum("_words").over(down.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    odd = odd.withColumn("_chance", F.col("_left") / F.sum(F.col("_words") * F.col("_liked")).over(down.rowsBetween(0, Window.unboundedFollowing)))
+    # The first level whose chance stays below 1 is where sampling begins.
+    begin = odd.filter(F.col("_chance") * F.col("_liked") <= 1 + 1e-9).groupBy("_of").agg(F.max_by(F.struct("_left", "_chance", F.col("_liked").alias("_most_liked")), "_liked").alias("_begin"))
+    plan = reliable_checkpoint(plan.join(begin.select("_of", "_begin.*"), "_of", "left"))
+
     chance = F.least(F.greatest(F.col("_chance") * F.col("_liked"), F.lit(1e-12)), F.lit(1 - 1e-12))
     order = F.col("_drawn") / (1 - F.col("_drawn")) / (chance / (1 - chance))
     # For equal chances, the range is uniform in the number drawn.
-    odds = F.greatest(F.col("_chance"), F.lit(1e-12))
+    odds = F.greatest(F.col("_rest") / F.greatest(F.col("source_size"), F.lit(1)), F.lit(1e-12))
     odds = odds / (1 - F.least(odds, F.lit(1 - 1e-12)))
     span = F.floor(order * odds / (1 + order * odds) * F.col("_ranges"))
 
-    ordered = rows.join(sent(plan.filter("_left > 0")), "_of").withColumns({"_order": order, "_span": span})
+    ordered = rows.join(sent(plan.filter("_left > 0")), "_of").filter("_liked <= _most_liked").withColumns({"_order": order, "_span": span})
     spans = ordered.groupBy("_of", "_span", "_left").agg(F.sum("_size").alias("_words"))
     until = Window.partitionBy("_of").orderBy("_span")
     spans = spans.withColumn("_before", F.sum("_words").over(until) - F.col("_words"))
@@ -113,6 +133,7 @@ def mix_sources(
 
     sampled = (F.col("_span") < F.col("_cut_span")) | ((F.col("_span") == F.col("_cut_span")) & (F.col("_order") <= F.col("_cut")))
     mixed = measured.join(sent(plan), "_of").withColumns({"_order": order, "_span": span})
-    copies = F.col("_whole") + F.when(sampled, 1).otherwise(0)
+    certain = F.col("_liked") > F.col("_most_liked")
+    copies = F.col("_whole") + F.when(certain | (~certain & sampled), 1).otherwise(0)
     kept = [F.col(alias).alias(name) for name, alias in numbered.items() if name not in ("size", "source_size", "target", "copies")]
     return mixed.select(*kept, F.col("_size").alias("size"), "source_size", "target", copies.cast("int").alias("copies"))

@@ -202,6 +202,7 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80, ban
     holders = signed.filter("n_shingles > 0").groupBy("set_key").agg(F.min(F.struct("id", "hash")).alias("row_key"))
     wanted = units.select("set_key").distinct().join(holders, "set_key")
     full = texts.join(wanted, "row_key").select("set_key", "text").mapInArrow(whole_sets, "set_key binary, shingles binary")
+    full = full.dropDuplicates(["set_key"])  # a row may repeat
     compared = units.join(full, "set_key").repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high", "set_key")
     links = compared.select("bucket", "low", "high", "chunk", "set_key", "shingles").mapInArrow(_verify(percent), "a binary, b binary")
     found = connected_components(links).withColumnRenamed("node", "set_key")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shopflow.llm.class_ngrams import score_texts
 from shopflow.llm.language_id import learn_languages
-from shopflow.llm.mixture import mix_sources
+from shopflow.llm.mixture import longer_texts, mix_sources
 from shopflow.llm.near_duplicates import near_duplicates
 from shopflow.llm.order_fingerprints import fingerprint_edits
 from shopflow.llm.packing import pack_documents
@@ -54,7 +54,7 @@ def judged_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a mix of all sources takes from each document."""
-    mixed = mix_sources(_read(spark, tables_dir, "documents").select("doc_id", "text", "source"))
+    mixed = mix_sources(_read(spark, tables_dir, "documents").select("doc_id", "text", "source"), preference=longer_texts())
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source")
 
 

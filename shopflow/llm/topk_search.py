@@ -11,7 +11,8 @@ and the k-th scores found there are a floor for its search of all others.
 
 Components are scaled and rounded down to integers, so scores are exact as long
 as they stay below 2**53. Ties go to the smaller id. Vectors that are null, or
-hold a null or a component that is not finite, take no part. A query is never
+hold a null or a component that is not finite, take no part, nor do those of another
+length than most (of lengths equally common, the longest counts). A query is never
 its own neighbour, nor is a repeated row with its id.
 """
 
@@ -116,14 +117,15 @@ def _arrays(rows: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def search_top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: float = SCALE) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id``, ``score``: the k best other vectors of every query.
 
-    ``vectors`` has ``vec_id`` and ``embedding``; all embeddings that take part
-    must have one length. ``is_query`` says which rows are queries.
+    ``vectors`` has ``vec_id`` and ``embedding``. ``is_query`` says which rows are queries.
     """
     doubles = F.col("embedding").cast("array<double>")
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.filter(F.col("vec_id").isNotNull() & F.coalesce(finite, F.lit(False)))
     whole = usable.select("vec_id", F.transform(doubles, lambda x: F.floor(x * scale)).alias("vector"), is_query.alias("asks"), F.lit(float("-inf")).alias("floor"))
     whole = reliable_checkpoint(whole)
+    lengths = whole.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
+    whole = whole.filter(F.size("vector") == (lengths.length if lengths else 0))
     # Shards and blocks are of bounded size.
     total = whole.agg(F.count("*").alias("n"), F.count_if("asks").alias("queries")).first()
     shards, blocks = -(-total.n // SHARD_ROWS), -(-total.queries // BLOCK_QUERIES)

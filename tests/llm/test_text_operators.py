@@ -160,16 +160,26 @@ def test_targets_refill_by_weight(spark):
 def test_mix_takes_about_the_target_and_reruns_agree(spark):
     rows = [(i, text_of(i, 1 + i % 40), None, f"s{i % 4}", "x") for i in range(4000)]
     docs = spark.createDataFrame(rows, DOCS).repartition(5)
-    mixed = mixture.mix_sources(docs, share=0.9, preference="doc_id")
+    mixed = mixture.mix_sources(docs, share=0.9, preference=F.col("doc_id"))
     by_source = mixed.groupBy("source").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"), F.first("target").alias("target"), F.max("copies").alias("most"))
     for r in by_source.collect():
         assert abs(r.taken - r.target) <= 40 and r.most <= 2
-    again = mixture.mix_sources(docs.repartition(3), share=0.9, preference="doc_id")
+    again = mixture.mix_sources(docs.repartition(3), share=0.9, preference=F.col("doc_id"))
     assert mixed.select("doc_id", "copies").exceptAll(again.select("doc_id", "copies")).isEmpty()
     late = mixed.filter("copies > 0 and target < source_size").agg(F.avg("doc_id")).first()[0]
     assert late > 2300  # preferred documents are sampled more often
 
 
+def test_documents_are_sampled_by_their_preference(spark):
+    """Each source draws on its own: 10 of 20 equal texts, one of them too preferred to be left to chance."""
+    rows = [(20 * s + i, "a b c", f"s{s}", 64 if i == 0 else 2 if i < 10 else 1) for s in range(400) for i in range(20)]
+    mixed = mixture.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string, liked int"), (1,), 0.5, preference=F.col("liked"))
+    assert {r["sum(copies)"] for r in mixed.groupBy("source").sum("copies").collect()} == {10}
+    rates = {r.liked: r.rate for r in mixed.groupBy("liked").agg(F.avg("copies").alias("rate")).collect()}
+    assert rates[64] == 1
+    assert rates[2] == pytest.approx(18 / 28, abs=0.04) and rates[1] == pytest.approx(9 / 28, abs=0.04)
+
+
 def test_mix_of_odd_rows(odd_docs, no_docs):
     mixed = mixture.mix_sources(odd_docs)
     assert mixed.count() == odd_docs.count() and mixed.filter("copies is null or size is null").isEmpty()
@@ -208,6 +218,14 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, chunk):
     assert found.filter("kept != (doc_id = component_id)").isEmpty()
 
 
+def test_repeated_rows_are_compared_once(spark, monkeypatch):
+    text = text_of(1, 200)
+    monkeypatch.setattr(near_duplicates, "CHUNK_DOCUMENTS", 3)
+    rows = [(1, text)] * 500 + [(2, text + " fin")]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == 501 and {(r.doc_id, r.component_id) for r in found} == {(1, 1), (2, 1)}
+
+
 def test_one_document_of_each_group_stays(odd_docs, no_docs):
     left = near_duplicates.without_near_duplicates(odd_docs)
     assert left.columns == odd_docs.columns
@@ -468,3 +486,24 @@ def test_search_equals_brute_force(spark, monkeypatch):
     few = topk_search.search_top_k(data.filter("vec_id < 3"), F.col("vec_id") == 0)
     assert few.count() == 2
     assert topk_search.search_top_k(data.filter("false"), F.lit(True)).count() == 0
+
+
+def test_vectors_of_another_length_take_no_part(spark):
+    rows = [(0, [1.0, 2.0]), (1, [2.0, 1.0]), (2, []), (3, [5.0]), (4, [9.0, 9.0, 9.0]), (5, [0.5, 0.0])]
+    found = topk_search.search_top_k(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.lit(True), scale=2)
+    best = {(r.query_id, r.rank): (r.vec_id, r.score) for r in found.collect()}
+    assert best == {(0, 1): (1, 16), (0, 2): (5, 2), (1, 1): (0, 16), (1, 2): (5, 4), (5, 1): (1, 4), (5, 2): (0, 2)}
+
+
+# --- the pipeline
+
+
+def test_stages_keep_columns_of_any_name(spark, tmp_path):
+    rows = [(i, text_of(i, 30), "es", f"s{i % 2}", "a", "b", "c") for i in range(40)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", "score", "size", "meta.x"])
+    spark.createDataFrame([(i, 0) for i in range(40)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, docs, str(tmp_path))
+        assert left.columns == docs.columns, name
+        assert {tuple(r)[4:] for r in left.collect()} == {("a", "b", "c")}, name
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).count() == 40
