@@ -10,7 +10,8 @@ their number grows with the vocabulary, and so does the number of classes. Only
 words too rare to cluster, or unknown, belong to the unit of their last two
 bytes. The most frequent units are clustered first, on one table. From then on
 each sweep is a job: it reads how often a unit stands before and after each
-class, and moves it to the best one. The first sweep places all units, and later
+class, and moves it to the best one. The table of class bigrams then changes by
+what the moved units bring along. The first sweep places all units, and later
 ones take them in turns. All units of a sweep see the classes as they were
 before it, and the likeliest classes of all sweeps stay.
 
@@ -34,7 +35,7 @@ from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.words import Words, split_words, sums_by_row, text_slices
+from shopflow.llm.words import Words, split_words, sums_by_row, text_bytes, text_slices
 from shopflow.session import fresh_folder, reliable_checkpoint
 
 N_CLASSES = 48  # at least
@@ -45,9 +46,12 @@ OWN_UNITS, ENDING_UNITS, SENT_COUNTS = 1_000, 300, 100_000
 END = b" "  # no word holds a space
 # After all units are placed, each sweep moves one unit in so many: if all moved at once, those that belong together would part.
 _SWEEPS, _TURNS = 12, 4
-# Unit pairs that a task counts before it passes them on, and tokens from which a unit's neighbours stay in several rows.
-_HELD_PAIRS, _CROWDED = 1_000_000, 100_000
-_NEIGHBOURS = "unit int, others array<int>, times array<int>"
+# Pairs of tokens that a task holds before it passes on their counts, and tokens from which a unit's neighbours stay in several rows.
+_HELD_PAIRS, _CROWDED = 2_000_000, 100_000
+# Numbers that a task holds at once while it looks for the best classes.
+_HELD_NUMBERS = 500_000
+_NEIGHBOURS = "unit int, part int, others binary, times binary"
+_COLUMNS = ["unit", "part", "others", "times"]
 
 
 def hash_words(words: pa.Array) -> np.ndarray:
@@ -89,32 +93,50 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word binary, c long").groupBy("word").agg(F.sum("c").alias("c"))
 
 
-def unit_neighbours(texts: DataFrame, units: Units) -> DataFrame:
-    """``unit``, ``others``, ``times``: the units beside each unit, in one or more rows.
+def _packed(rows: np.ndarray, others: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
+    """The distinct numbers in ``rows``, which are in order, and the neighbours and counts of each as bytes."""
+    found, starts = np.unique(rows, return_index=True)
+    ends = np.append(starts, len(rows))
+    columns = (others.astype("<i4"), times.astype("<i8"))
+    return found, [
+        pa.Array.from_buffers(pa.binary(), len(found), [None, pa.py_buffer((ends * x.itemsize).astype(np.int32)), pa.py_buffer(x)]) for x in columns
+    ]
 
-    In ``others``, 2u is unit u after this one, and 2u + 1 is unit u before it.
-    The end token also precedes each text.
+
+def _entries(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The units of a batch, and for each neighbour its row, its number and how often it occurs."""
+    others, bounds = text_bytes(batch.column("others"))
+    times, _ = text_bytes(batch.column("times"))
+    rows = np.repeat(np.arange(batch.num_rows), np.diff(bounds) // 4)
+    return batch.column("unit").to_numpy(), rows, others.view("<i4"), times.view("<i8")
+
+
+def unit_neighbours(texts: DataFrame, units: Units, parts: np.ndarray) -> DataFrame:
+    """The units beside each unit, in one or more rows.
+
+    ``others`` holds 32-bit numbers, and ``times`` 64-bit counts. Number 2u is
+    unit u after this one, and 2u + 1 is unit u before it. The end token also
+    precedes each text. A unit's rows are dealt over as many ``parts`` as
+    given, from 1 on; all of part 0 belongs together.
     """
     size = len(units)
 
-    def rows(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        pairs, place = np.unique(np.concatenate([p for p, _ in held]), return_inverse=True)
-        n = np.bincount(place, weights=np.concatenate([n for _, n in held]))
+    def rows(held: list[np.ndarray]) -> pa.RecordBatch:
+        pairs, n = np.unique(np.concatenate(held), return_counts=True)
         first, second = pairs // size, pairs % size
         unit, others = np.concatenate([first, second]), np.concatenate([2 * second, 2 * first + 1])
         order = np.argsort(unit, kind="stable")
-        found, starts = np.unique(unit[order], return_index=True)
-        offsets = pa.array(np.append(starts, len(unit)).astype(np.int32))
-        lists = [pa.ListArray.from_arrays(offsets, pa.array(x[order].astype(np.int32))) for x in (others, np.concatenate([n, n]))]
-        return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), *lists], names=["unit", "others", "times"])
+        found, cells = _packed(unit[order], others[order], np.concatenate([n, n])[order])
+        dealt = int(pairs.sum() & 0x7FFFFFFF) % np.maximum(parts[found], 1) + 1
+        return pa.RecordBatch.from_arrays([pa.array(x.astype(np.int32)) for x in (found, np.where(parts[found], dealt, 0))] + cells, names=_COLUMNS)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end, held = units.of(pa.array([END], type=pa.binary()))[0], []
         for batch in text_slices(batches):
             words = split_words(batch.column("text"))
             stream, _ = _with_ends(words, units.of(words.distinct), end)
-            held.append(np.unique(np.insert(stream[:-1], 0, end) * size + stream, return_counts=True))
-            if sum(len(p) for p, _ in held) > _HELD_PAIRS:
+            held.append(np.insert(stream[:-1], 0, end) * size + stream)
+            if sum(map(len, held)) > _HELD_PAIRS:
                 yield rows(held)
                 held = []
         if held:
@@ -123,45 +145,87 @@ def unit_neighbours(texts: DataFrame, units: Units) -> DataFrame:
     return texts.select("text").mapInArrow(find, _NEIGHBOURS)
 
 
-def _stored(neighbours: DataFrame, name: str) -> DataFrame:
-    """The same rows from compressed files, which take far less room than a checkpoint's."""
-    path = fresh_folder(neighbours.sparkSession, name)
-    neighbours.write.option("compression", "zstd").parquet(path)
-    return neighbours.sparkSession.read.schema(neighbours.schema).parquet(path)
+def _united(neighbours: DataFrame) -> DataFrame:
+    """One row for each unit and part, with each neighbour once."""
 
+    def unite(batch: pa.RecordBatch, groups: np.ndarray) -> pa.RecordBatch:
+        _, rows, others, times = _entries(batch)
+        span = int(others.max()) + 1
+        keys, place = np.unique(groups[rows] * span + others, return_inverse=True)
+        found, cells = _packed(keys // span, keys % span, np.bincount(place, weights=times))
+        leaders = pa.array(np.searchsorted(groups, found))
+        return pa.RecordBatch.from_arrays([batch.column(name).take(leaders) for name in ("unit", "part")] + cells, names=_COLUMNS)
 
-def _merged(neighbours: DataFrame) -> DataFrame:
-    """One row for each unit."""
-    lists = neighbours.groupBy("unit").agg(F.collect_list(F.struct("others", "times")).alias("all"))
-    return lists.select("unit", F.flatten("all.others").alias("others"), F.flatten("all.times").alias("times"))
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            batch = pa.Table.from_batches([*held, batch]).combine_chunks().to_batches()[0]
+            unit, part = batch.column("unit").to_numpy(), batch.column("part").to_numpy()
+            groups = np.append(0, np.cumsum((np.diff(unit) != 0) | (np.diff(part) != 0)))
+            # The last group may go on in the next batch.
+            last = int(np.searchsorted(groups, groups[-1]))
+            if last:
+                yield unite(batch.slice(0, last), groups[:last])
+            held = [batch.slice(last)]
+        if held:
+            yield unite(held[0], np.zeros(held[0].num_rows, dtype=np.int64))
 
+    return neighbours.repartition("unit", "part").sortWithinPartitions("unit", "part").mapInArrow(find, _NEIGHBOURS)
 
-def _entries(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The units of a batch, and for each neighbour its row, its number and how often it occurs."""
-    others, times = batch.column("others"), batch.column("times")
-    rows = np.repeat(np.arange(batch.num_rows), np.diff(others.offsets.to_numpy()))
-    return batch.column("unit").to_numpy(), rows, others.flatten().to_numpy(), times.flatten().to_numpy()
 
+def _stored_by_turn(neighbours: DataFrame) -> DataFrame:
+    """The same rows from compressed files, those of each turn apart."""
+    spark, path = neighbours.sparkSession, fresh_folder(neighbours.sparkSession, "neighbours")
+    neighbours.withColumn("turn", F.col("unit") % _TURNS).write.partitionBy("turn").option("compression", "zstd").parquet(path)
+    return spark.read.schema(_NEIGHBOURS + ", turn int").parquet(path)
 
-def count_pairs(neighbours: DataFrame, groups: np.ndarray, n_groups: int) -> np.ndarray:
-    """How often each group of units follows each other one; units of group -1 are left out."""
+
+def _summed_pairs(neighbours: DataFrame, pairs_of: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]], n_groups: int) -> np.ndarray:
+    """A table of pairs of groups, where a pair's number is its first group times ``n_groups`` plus its second."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(n_groups * n_groups)
         for batch in batches:
-            unit, rows, others, times = _entries(batch)
-            first, second = groups[unit][rows], groups[others >> 1]
-            kept = (others & 1 == 0) & (first >= 0) & (second >= 0)
-            total += np.bincount(first[kept] * n_groups + second[kept], weights=times[kept], minlength=len(total))
+            for pairs, n in pairs_of(batch):
+                total += np.bincount(pairs, weights=n, minlength=len(total))
         pairs = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total[pairs].astype(np.int64))], names=["pair", "n"])
 
-    found = neighbours.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    found = neighbours.select(*_COLUMNS).mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     table = np.zeros(n_groups * n_groups)
     table[found.column("pair").to_numpy()] = found.column("n").to_numpy()
     return table.reshape(n_groups, n_groups)
 
 
+def count_pairs(neighbours: DataFrame, groups: np.ndarray, n_groups: int) -> np.ndarray:
+    """How often each group of units follows each other one."""
+
+    def pairs_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        unit, rows, others, times = _entries(batch)
+        after = np.flatnonzero(others & 1 == 0)
+        yield groups[unit[rows[after]]] * n_groups + groups[others[after] >> 1], times[after]
+
+    return _summed_pairs(neighbours, pairs_of, n_groups)
+
+
+def changed_pairs(neighbours: DataFrame, old: np.ndarray, new: np.ndarray, n_groups: int) -> np.ndarray:
+    """What ``count_pairs`` gains when groups change from ``old`` to ``new``, from the rows of units that moved."""
+    moved = old != new
+
+    def pairs_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        unit, rows, others, times = _entries(batch.filter(pa.array(moved[batch.column("unit").to_numpy()])))
+        mine, theirs, before = unit[rows], others >> 1, others & 1 == 1
+        # Two moved units have their pair in both rows; it counts in that of the first.
+        kept = np.flatnonzero(~(before & moved[theirs]))
+        first, second = np.where(before, theirs, mine)[kept], np.where(before, mine, theirs)[kept]
+        yield old[first] * n_groups + old[second], -times[kept]
+        yield new[first] * n_groups + new[second], times[kept]
+
+    return _summed_pairs(neighbours, pairs_of, n_groups)
+
+
 def _xlogx(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1e-300))
 
@@ -174,15 +238,18 @@ def best_classes(between: np.ndarray, old: np.ndarray, out: np.ndarray, into: np
     """
     each = np.arange(len(old))
     gain = np.zeros(out.shape)
-    for table, mine, theirs in ((between.T, out, into), (between, into, out)):
+    logs = _xlogx(between)
+    for table, known, mine, theirs in ((between.T, logs.T, out, into), (between, logs, into, out)):
         unit, beside = np.nonzero(mine)
         # Row by row, the counts of all classes with one neighbouring class, less what the unit itself adds.
-        base, n = table[beside], mine[unit, beside]
-        base[np.arange(len(unit)), old[unit]] -= n
+        base, now, n = table[beside], known[beside], mine[unit, beside]
+        left = np.arange(len(unit)), old[unit]
+        base[left] -= n
         own = np.flatnonzero(beside == old[unit])
         base[own] -= theirs[unit[own]]
         base[own, old[unit[own]]] -= itself[unit[own]]
-        change = _xlogx(base + n[:, None]) - _xlogx(base)
+        now[left], now[own] = _xlogx(base[left]), _xlogx(base[own])
+        change = _xlogx(base + n[:, None]) - now
         some, starts = np.unique(unit, return_index=True)
         if len(some):
             gain[some] += np.add.reduceat(change, starts, axis=0)
@@ -208,21 +275,25 @@ def _by_class(batch: pa.RecordBatch, classes: np.ndarray, n_classes: int) -> tup
     return unit, sides[:, 0], sides[:, 1], itself
 
 
+def _slices(batch: pa.RecordBatch, n_classes: int) -> Iterator[pa.RecordBatch]:
+    """So few units at once that their neighbours by pairs of classes fit ``_HELD_NUMBERS``."""
+    step = max(1, _HELD_NUMBERS // n_classes**2)
+    return (batch.slice(start, step) for start in range(0, batch.num_rows, step))
+
+
 def _summed(classes: np.ndarray, n_classes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Shortens rows of neighbours: a class stands for its units, numbered after all units."""
+    first = len(classes) - n_classes
+    numbers = np.concatenate([2 * (first + np.arange(n_classes)), 2 * (first + np.arange(n_classes)) + 1, [0]])
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 1_000):
-                unit, out, into, itself = _by_class(batch.slice(start, 1_000), classes, n_classes)
-                first = len(classes) - n_classes
+            for some in _slices(batch, n_classes):
+                unit, out, into, itself = _by_class(some, classes, n_classes)
                 table = np.column_stack([out, into, itself])
-                numbers = np.concatenate([2 * (first + np.arange(n_classes)), 2 * (first + np.arange(n_classes)) + 1])
                 row, column = np.nonzero(table)
-                others = np.where(column < 2 * n_classes, np.append(numbers, 0)[column], 2 * unit[row])
-                offsets = pa.array(np.searchsorted(row, np.arange(len(unit) + 1)).astype(np.int32))
-                lists = [pa.ListArray.from_arrays(offsets, pa.array(x.astype(np.int32))) for x in (others, table[row, column])]
-                yield pa.RecordBatch.from_arrays([pa.array(unit), *lists], names=["unit", "others", "times"])
+                found, cells = _packed(row, np.where(column < 2 * n_classes, numbers[column], 2 * unit[row]), table[row, column])
+                yield pa.RecordBatch.from_arrays([pa.array(unit[found]), pa.array(np.zeros(len(found), dtype=np.int32)), *cells], names=_COLUMNS)
 
     return shorten
 
@@ -230,30 +301,27 @@ def _summed(classes: np.ndarray, n_classes: int) -> Callable[[Iterator[pa.Record
 def _moves(classes: np.ndarray, between: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 1_000):
-                unit, out, into, itself = _by_class(batch.slice(start, 1_000), classes, len(between))
+            for some in _slices(batch, len(between)):
+                unit, out, into, itself = _by_class(some, classes, len(between))
                 best = best_classes(between, classes[unit], out, into, itself)
                 yield pa.RecordBatch.from_arrays([pa.array(unit), pa.array(best.astype(np.int32))], names=["unit", "class"])
 
     return move
 
 
-def cluster_units(neighbours: DataFrame, times: np.ndarray, first: np.ndarray, n_classes: int, sweeps: int = _SWEEPS) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each unit and the table of class bigrams.
-
-    ``times`` has the tokens of each unit, and ``first`` the units to begin with.
-    """
-    crowded = F.col("unit").isin(np.flatnonzero(times > _CROWDED).tolist())
-    neighbours = _stored(neighbours, "neighbours")
-    many, few = neighbours.filter(crowded), _stored(_merged(neighbours.filter(~crowded)), "merged_neighbours")
-    place = np.full(len(times), -1)
-    place[first] = np.arange(len(first))
+def cluster_units(neighbours: DataFrame, n_units: int, first: np.ndarray, n_classes: int, sweeps: int = _SWEEPS) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each unit and the table of class bigrams; ``first`` are the units to begin with."""
+    neighbours = _stored_by_turn(_united(neighbours))
     # Until they are placed, all other units share one more class.
-    classes = np.full(len(times), n_classes)
-    classes[first] = exchange_clustering(count_pairs(neighbours, place, len(first)), n_classes)
+    place = np.full(n_units, len(first))
+    place[first] = np.arange(len(first))
+    bigrams = count_pairs(neighbours, place, len(first) + 1)
+    classes = np.full(n_units, n_classes)
+    classes[first] = exchange_clustering(bigrams[:-1, :-1], n_classes)
+    member = np.eye(n_classes + 1)[np.append(classes[first], n_classes)]
+    between = member.T @ bigrams @ member
     best, most = (classes, np.zeros((n_classes, n_classes))), -np.inf
     for sweep in range(sweeps + 1):
-        between = count_pairs(neighbours, classes, n_classes + 1)
         likelihood = _xlogx(between).sum() - _xlogx(between.sum(axis=0)).sum() - _xlogx(between.sum(axis=1)).sum()
         gained = likelihood - most
         if (classes < n_classes).all():
@@ -264,11 +332,12 @@ def cluster_units(neighbours: DataFrame, times: np.ndarray, first: np.ndarray, n
         if sweep == sweeps:
             break
         numbered = np.append(classes, np.arange(n_classes + 1))
-        short = _merged(many.mapInArrow(_summed(numbered, n_classes + 1), _NEIGHBOURS))
-        turn = F.lit(True) if not sweep else F.col("unit") % _TURNS == sweep % _TURNS
-        moved = few.unionByName(short).filter(turn).mapInArrow(_moves(numbered, between), "unit int, class int").toArrow()
-        classes = classes.copy()
+        turn = neighbours.filter(F.col("turn") == sweep % _TURNS) if sweep else neighbours
+        short = _united(turn.filter("part > 0").select(*_COLUMNS).mapInArrow(_summed(numbered, n_classes + 1), _NEIGHBOURS))
+        moved = turn.filter("part = 0").select(*_COLUMNS).unionByName(short).mapInArrow(_moves(numbered, between), "unit int, class int").toArrow()
+        old, classes = classes, classes.copy()
         classes[moved.column("unit").to_numpy()] = moved.column("class").to_numpy()
+        between = between + changed_pairs(turn, old, classes, n_classes + 1)
     return best
 
 
@@ -349,7 +418,8 @@ def score_texts(docs: DataFrame, training: Column, n_classes: int | None = None)
     np.add.at(words_each, rare["unit"], rare["v"])
     n_classes = n_classes or max(N_CLASSES, round(np.sqrt(len(own)) / 4))
     first = np.append(np.argsort(-times[: len(own)], kind="stable")[:OWN_UNITS], np.arange(len(own), len(units)))
-    classes, between = cluster_units(unit_neighbours(learned, units), times, first, n_classes)
+    parts = np.where(times > _CROWDED, np.ceil(times / _CROWDED), 0).astype(np.int64)
+    classes, between = cluster_units(unit_neighbours(learned, units, parts), len(units), first, n_classes)
     steps = np.log10((between + 0.5) / (between.sum(axis=1, keepdims=True) + 0.5 * n_classes))
     in_class = np.column_stack([np.bincount(classes, weights=x, minlength=n_classes) for x in (times, words_each)])
     total, distinct = in_class.sum(axis=0)

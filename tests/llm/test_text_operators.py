@@ -277,6 +277,24 @@ def test_one_unit_moves_to_the_likeliest_class():
         assert found[unit] == np.argmax(tried)
 
 
+def test_moved_units_change_the_class_table_as_a_new_count_does(spark, monkeypatch):
+    monkeypatch.setattr(class_ngrams, "_HELD_PAIRS", 100)
+    docs = spark.createDataFrame([(text_of(i, 30),) for i in range(40)], "text string").repartition(3)
+    units = class_ngrams.Units(np.sort(class_ngrams.hash_words(pa.array([w.encode() for w in WORDS] + [class_ngrams.END]))), 2)
+    parts = np.arange(len(units)) % 3
+    neighbours = class_ngrams._stored_by_turn(class_ngrams._united(class_ngrams.unit_neighbours(docs, units, parts)))
+    assert neighbours.groupBy("unit", "part").count().filter("count > 1").count() == 0
+    rng = np.random.default_rng(5)
+    old, new = rng.integers(0, 4, (2, len(units)))
+    end, expected = units.of(pa.array([class_ngrams.END]))[0], np.zeros((4, 4))
+    for (text,) in docs.collect():
+        line = [end, *units.of(pa.array([w.encode() for w in text.split()])), end]
+        np.add.at(expected, (old[line[:-1]], old[line[1:]]), 1)
+    counted = class_ngrams.count_pairs(neighbours, old, 4)
+    assert (counted == expected).all()
+    assert (counted + class_ngrams.changed_pairs(neighbours, old, new, 4) == class_ngrams.count_pairs(neighbours, new, 4)).all()
+
+
 @pytest.mark.parametrize("crowded", [100_000, 50])
 def test_words_with_one_ending_get_classes_of_their_own(spark, monkeypatch, crowded):
     """Words of two kinds alternate; all end alike, and few are among the units clustered first."""
