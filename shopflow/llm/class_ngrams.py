@@ -49,7 +49,9 @@ _SWEEPS, _TURNS = 12, 4
 # Pairs of tokens that a task holds before it passes on their counts, and tokens from which a unit's neighbours stay in several rows.
 _HELD_PAIRS, _CROWDED = 2_000_000, 100_000
 # Numbers that a task holds at once while it looks for the best classes.
-_HELD_NUMBERS = 500_000
+_HELD_NUMBERS = 2_000_000
+# Counts up to this one gain likelihood by a table.
+_TABLED_STEPS = 16
 _NEIGHBOURS = "unit int, part int, others binary, times binary"
 _COLUMNS = ["unit", "part", "others", "times"]
 
@@ -68,7 +70,10 @@ class Units(NamedTuple):
         hashes = hash_words(words)
         at = np.minimum(np.searchsorted(self.own, hashes), len(self.own) - 1)
         other = np.flatnonzero(self.own[at] != hashes)
-        at[other] = [len(self.own) + int.from_bytes(w[-2:], "big") % self.endings for w in words.take(pa.array(other)).to_pylist()]
+        data, bounds = text_bytes(words)
+        last = bounds[1:][other] - 1
+        before = np.where(last > bounds[:-1][other], data[last - 1], 0).astype(np.int64)
+        at[other] = len(self.own) + (before * 256 + data[last]) % self.endings
         return at
 
     def __len__(self) -> int:
@@ -230,26 +235,47 @@ def _xlogx(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1e-300))
 
 
-def best_classes(between: np.ndarray, old: np.ndarray, out: np.ndarray, into: np.ndarray, itself: np.ndarray) -> np.ndarray:
+def step_gains(between: np.ndarray) -> np.ndarray:
+    """What x log x of each class bigram gains when its count grows by 1, 2 and so on, up to a few."""
+    most = min(_TABLED_STEPS, max(1, 4_000_000 // between.size))
+    return np.stack([_xlogx(between + n) - _xlogx(between) for n in range(1, most + 1)])
+
+
+def best_classes(
+    between: np.ndarray, old: np.ndarray, out: np.ndarray, into: np.ndarray, itself: np.ndarray, gains: np.ndarray | None = None
+) -> np.ndarray:
     """The class with which the class bigrams become likeliest if one unit alone moves, for each of several units.
 
     ``out`` and ``into`` count a unit's neighbours after and before it by class,
     without the unit ``itself``. The last class is only left, never joined.
+    ``gains`` are the ``step_gains`` of ``between``, for callers with many units.
     """
     each = np.arange(len(old))
     gain = np.zeros(out.shape)
-    logs = _xlogx(between)
-    for table, known, mine, theirs in ((between.T, logs.T, out, into), (between, logs, into, out)):
-        unit, beside = np.nonzero(mine)
+    gains = step_gains(between) if gains is None else gains
+    for table, steps, mine, theirs in ((between.T, gains.transpose(0, 2, 1), out, into), (between, gains, into, out)):
+        # Most counts are small. Away from the unit's own class, they gain what the steps say.
+        few = np.where(mine <= len(steps), mine, 0)
+        few[each, old] = 0
+        for n, step in enumerate(steps, start=1):
+            same = few == n
+            if same.any():
+                gain += same.astype(float) @ step
+        # Where the unit is already, its neighbours count in the table.
+        unit, beside = np.nonzero(few)
+        n, home = few[unit, beside], old[unit]
+        with_it = table[beside, home]
+        change = _xlogx(with_it) - _xlogx(with_it - n) - steps[n.astype(np.int64) - 1, beside, home]
+        gain[each, old] += np.bincount(unit, weights=change, minlength=len(old))
+
+        unit, beside = np.nonzero(mine - few)
         # Row by row, the counts of all classes with one neighbouring class, less what the unit itself adds.
-        base, now, n = table[beside], known[beside], mine[unit, beside]
-        left = np.arange(len(unit)), old[unit]
-        base[left] -= n
+        base, n = table[beside], mine[unit, beside]
+        base[np.arange(len(unit)), old[unit]] -= n
         own = np.flatnonzero(beside == old[unit])
         base[own] -= theirs[unit[own]]
         base[own, old[unit[own]]] -= itself[unit[own]]
-        now[left], now[own] = _xlogx(base[left]), _xlogx(base[own])
-        change = _xlogx(base + n[:, None]) - now
+        change = _xlogx(base + n[:, None]) - _xlogx(base)
         some, starts = np.unique(unit, return_index=True)
         if len(some):
             gain[some] += np.add.reduceat(change, starts, axis=0)
@@ -300,10 +326,11 @@ def _summed(classes: np.ndarray, n_classes: int) -> Callable[[Iterator[pa.Record
 
 def _moves(classes: np.ndarray, between: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gains = step_gains(between)
         for batch in batches:
             for some in _slices(batch, len(between)):
                 unit, out, into, itself = _by_class(some, classes, len(between))
-                best = best_classes(between, classes[unit], out, into, itself)
+                best = best_classes(between, classes[unit], out, into, itself, gains)
                 yield pa.RecordBatch.from_arrays([pa.array(unit), pa.array(best.astype(np.int32))], names=["unit", "class"])
 
     return move

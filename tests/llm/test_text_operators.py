@@ -264,7 +264,9 @@ def test_rare_words_are_met_by_the_join(spark, monkeypatch):
         assert r.n_known == 31 and r.base_score == pytest.approx(full[r.doc_id].base_score)
 
 
-def test_one_unit_moves_to_the_likeliest_class():
+@pytest.mark.parametrize("tabled", [1, 4, 16])
+def test_one_unit_moves_to_the_likeliest_class(monkeypatch, tabled):
+    monkeypatch.setattr(class_ngrams, "_TABLED_STEPS", tabled)
     rng = np.random.default_rng(3)
     bigrams, classes = rng.poisson(2.0, (12, 12)).astype(float), rng.integers(0, 4, 12)
     table = lambda c: np.eye(5)[c].T @ bigrams @ np.eye(5)[c]
