@@ -15,6 +15,9 @@ from shopflow.sinks import destinations as d
 from shopflow.sources.topic import filter_decoded, read_topic
 
 _QUARANTINED = "quarantined"
+# Where an erasure stores what is left of the batches that it rewrites, and the tables it works on.
+_ERASING = "erasing"
+_ERASABLE = [(d.OUTPUTS, d.OUTPUTS_SCHEMA, ("destination",)), (d.AUDIT, d.AUDIT_SCHEMA, ()), (d.TRACE, d.TRACE_SCHEMA, ("label",))]
 
 
 def reconcile(topic: DataFrame, root: str) -> DataFrame:
@@ -58,26 +61,48 @@ def customer_records(topic: DataFrame, customer: str) -> DataFrame:
     return filter_decoded(validated(topic), owner == ascii_lower(F.lit(customer))).select("record_id").distinct()
 
 
+def finish_erasing(spark: SparkSession, root: str) -> None:
+    """Put what is left of batches in their place, where an erasure under ``root`` stored it and has not finished.
+
+    Afterwards the stored rows are emptied, so that no copy outlives a later erasure.
+    """
+    for name, schema, partition_by in _ERASABLE:
+        rests, batches = (os.path.join(root, _ERASING, f"{name}_{part}") for part in ("rests", "batches"))
+        if not exists(spark, batches):
+            continue
+        open_batches = [batch_id for (batch_id,) in spark.read.schema("batch_id bigint").parquet(batches).collect()]
+        if not open_batches:
+            continue
+        rest = spark.read.schema(schema).parquet(rests)
+        for batch_id in open_batches:
+            d.write_batch(rest.filter(F.col("batch_id") == batch_id).drop("batch_id"), os.path.join(root, name), batch_id, partition_by)
+        spark.createDataFrame([], "batch_id bigint").write.mode("overwrite").parquet(batches)
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(rests)
+
+
 def erase_records(records: DataFrame, root: str) -> None:
     """Remove the rows of ``records(record_id)`` from the destinations and the trace under ``root``.
 
-    Only batches that hold such a row are rewritten, each as a whole. What is
-    left of a batch is stored in the checkpoint folder before its files are
-    replaced. Should the session end while they are, run that batch of the
-    purchase job again before erasing.
+    Only batches that hold such a row are rewritten. What is left of them is
+    stored under ``root`` first, in one job a table, and the list of batches
+    after it. Should the session end while files are replaced, the next erasure
+    or ``finish_erasing`` completes the work, and no other row is lost.
     """
     spark = records.sparkSession
+    finish_erasing(spark, root)
     records = reliable_checkpoint(records)
-    tables = [(d.OUTPUTS, d.OUTPUTS_SCHEMA, ("destination",)), (d.AUDIT, d.AUDIT_SCHEMA, ()), (d.TRACE, d.TRACE_SCHEMA, ("label",))]
-    for name, schema, partition_by in tables:
+    for name, schema, _ in _ERASABLE:
         path = os.path.join(root, name)
         if not exists(spark, path):
             continue
         stored = spark.read.schema(schema).parquet(path)
-        touched = stored.join(records, "record_id", "left_semi").select("batch_id").distinct().collect()
-        for (batch_id,) in touched:
-            rest = stored.filter(F.col("batch_id") == batch_id).join(records, "record_id", "left_anti").drop("batch_id")
-            d.write_batch(reliable_checkpoint(rest), path, batch_id, partition_by)
+        touched = [batch_id for (batch_id,) in stored.join(records, "record_id", "left_semi").select("batch_id").distinct().collect()]
+        if touched:
+            rest = stored.filter(F.col("batch_id").isin(touched)).join(records, "record_id", "left_anti")
+            rest.write.mode("overwrite").parquet(os.path.join(root, _ERASING, f"{name}_rests"))
+            batches = spark.createDataFrame([(batch_id,) for batch_id in touched], "batch_id bigint")
+            batches.write.mode("overwrite").parquet(os.path.join(root, _ERASING, f"{name}_batches"))
+    finish_erasing(spark, root)
 
 
 def erase_customer(spark: SparkSession, tables_dir: str, customer: str = "CU00000000042", root: str | None = None) -> DataFrame:

@@ -72,6 +72,30 @@ def test_erasing_a_customer_leaves_all_others(spark, small_dir):
     assert files() == kept
 
 
+def test_an_erasure_that_ends_midway_loses_no_other_row(spark, small_dir, monkeypatch):
+    root = tempfile.mkdtemp(prefix="upkeep-")
+    topic = read_topic(spark, small_dir)
+    fan_out.run_fan_out(topic, root)
+    before = _records(d.written_records(spark, root))
+    records = upkeep.customer_records(topic, HOT)
+    mine = {r.record_id for r in records.collect()}
+
+    def broken(df, path, batch_id, partition_by=()):
+        write_batch(df.limit(0), path, batch_id, partition_by)
+        raise RuntimeError("the session ended while files were replaced")
+
+    write_batch = d.write_batch
+    with monkeypatch.context() as patched:
+        patched.setattr(d, "write_batch", broken)
+        with pytest.raises(RuntimeError):
+            upkeep.erase_records(records, root)
+    assert len(_records(d.written_records(spark, root))) < len(before) - len(mine)
+    upkeep.finish_erasing(spark, root)
+    assert _records(d.written_records(spark, root)) == [r for r in before if r[1] not in mine]
+    left = spark.read.option("recursiveFileLookup", "true").schema("record_id bigint").parquet(os.path.join(root, "erasing"))
+    assert left.count() == 0
+
+
 def test_customer_of_a_record(spark):
     # Payloads made up for this test.
     rows = [
