@@ -1,5 +1,6 @@
 """The text operators against plain versions of what they compute, on small rows made up here."""
 
+import hashlib
 import os
 import random
 import zlib
@@ -474,6 +475,32 @@ def test_fingerprints_of_edited_texts(odd_docs, no_docs):
     assert order_fingerprints.fingerprint_edits(no_docs).count() == 0
 
 
+def plain_order_minhash(text: str, sketches: int) -> list[tuple]:
+    """The definition, step by step: for each order of all numbered runs, the two first ones as they stand in the text."""
+    seen, runs = {}, []
+    for i in range(len(text) - order_fingerprints.K + 1):
+        run = text[i : i + order_fingerprints.K]
+        seen[run] = seen.get(run, 0) + 1
+        runs.append((run, seen[run]))
+    order = lambda seed: lambda i: hashlib.blake2b(repr((seed, runs[i])).encode(), digest_size=8).digest()
+    return [tuple(runs[i] for i in sorted(sorted(range(len(runs)), key=order(seed))[:2])) for seed in range(sketches)]
+
+
+def test_likeness_is_that_of_plain_order_minhash():
+    rng, off = random.Random(12), []
+    for edits in (0, 1, 2, 4, 8, 16, 32, 64) * 2:
+        text = "".join(rng.choices("abcd ", k=400))
+        other = list(text)
+        for at in rng.sample(range(400), edits):
+            other[at] = "z"
+        cut = rng.choice([0, 100, 200])
+        other = "".join(other[cut:] + other[:cut])
+        plain = np.mean([a == b for a, b in zip(plain_order_minhash(text, 100), plain_order_minhash(other, 100))])
+        off.append(order_fingerprints.likeness(order_fingerprints.order_minhash(text), order_fingerprints.order_minhash(other)) - plain)
+    # Both are estimates, from 64 and 100 draws.
+    assert abs(np.mean(off)) < 0.05 and np.abs(off).max() < 0.3
+
+
 def test_fingerprints_see_order_and_edits():
     rng = random.Random(8)
     text = "".join(rng.choices("abcdefghijklmnop ", k=3000))
