@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from shopflow.session import reliable_checkpoint
 
 SCALE = 256
-SHARD_ROWS, LEAF_ROWS, BLOCK_QUERIES, MOST_TASKS = 8192, 64, 512, 10_000
+SHARD_ROWS, LEAF_ROWS, BLOCK_QUERIES = 8192, 64, 512
 
 
 class Ball(NamedTuple):
@@ -75,6 +75,10 @@ class Best:
             return
         scores = self.queries[active] @ ball.vectors.T
         scores[self.ids[active][:, None] == ball.ids[None, :]] = -np.inf
+        gains = scores.max(axis=1) >= np.maximum(self.scores[active, -1], self.floor[active])
+        active, scores = active[gains], scores[gains]
+        if not len(active):
+            return
         scores = np.hstack([self.scores[active], scores])
         found = np.hstack([self.found[active], np.broadcast_to(ball.ids, (len(active), len(ball.ids)))])
         order = np.lexsort((found, -scores), axis=1)[:, : self.scores.shape[1]]
@@ -91,14 +95,19 @@ def _stacked(rows: DataFrame, group: str, id_column: str) -> DataFrame:
 
 
 def _search(k: int):
+    """Search each shard, which comes first, for the blocks of queries that follow it."""
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, shard = None, None
         for batch in batches:
             for at in range(batch.num_rows):
-                queries, candidates = (_arrays(batch.column(name)[at]) for name in ("queries", "candidates"))
-                if batch.column("shard")[at].as_py() != shard:
-                    shard, tree = batch.column("shard")[at].as_py(), ball_tree(candidates[0], candidates[1])
-                best = Best(*queries, k)
+                number, ids, vectors, floor = batch.column("shard")[at].as_py(), *_arrays(batch.column("rows")[at])
+                if not batch.column("asks")[at].as_py():
+                    shard, tree = number, ball_tree(ids, vectors)
+                    continue
+                if number != shard:  # no vector was dealt into this shard
+                    continue
+                best = Best(ids, vectors, floor, k)
                 best.search(tree, np.arange(len(best.ids)))
                 row, place = np.nonzero((best.scores > -np.inf) & (best.scores >= best.floor[:, None]))
                 columns = [best.ids[row], best.found[row, place], best.scores[row, place].astype(np.int64)]
@@ -131,21 +140,20 @@ def search_top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: float
     shards, blocks = -(-total.n // SHARD_ROWS), -(-total.queries // BLOCK_QUERIES)
     if not blocks:
         shards = blocks = 1
-    tasks = min(shards * blocks, MOST_TASKS)
     deal = lambda parts, seed: F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(parts)).cast("int")
-    stored = reliable_checkpoint(_stacked(whole.withColumn("shard", deal(shards, 1)), "shard", "vec_id").withColumnRenamed("rows", "candidates"))
+    stored = reliable_checkpoint(_stacked(whole.withColumn("shard", deal(shards, 1)), "shard", "vec_id").select("shard", F.lit(False).alias("asks"), "rows"))
     asked = whole.filter("asks").dropDuplicates(["vec_id", "vector"]).withColumn("block", deal(blocks, 2))
     schema = "query_id long, vec_id long, score long"
 
     def meet(queries: DataFrame, which: Column) -> DataFrame:
-        """Search the shards that ``which`` lists for each block."""
-        visits = _stacked(queries, "block", "vec_id").withColumnRenamed("rows", "queries").withColumn("shard", F.explode(which))
-        visits = visits.join(stored, "shard").repartition(tasks, "shard", "block").sortWithinPartitions("shard")
-        return visits.select("shard", "queries", "candidates").mapInArrow(_search(k), schema)
+        """Search the shards that ``which`` lists for each block. A shard travels once, however many blocks visit it."""
+        visits = _stacked(queries, "block", "vec_id").select(F.explode(which).alias("shard"), F.lit(True).alias("asks"), "rows")
+        return stored.union(visits).repartition(shards, "shard").sortWithinPartitions("shard", "asks").mapInArrow(_search(k), schema)
 
     first = meet(asked, F.array(F.pmod("block", F.lit(shards))))
     reached = first.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).cast("double").alias("reached"))
     floored = asked.join(reached, asked["vec_id"] == reached["query_id"], "left").withColumn("floor", F.coalesce("reached", "floor"))
-    found = meet(floored.select("vec_id", "vector", "floor", "block"), F.sequence(F.lit(0), F.lit(shards - 1)))
+    floored = reliable_checkpoint(floored.select("vec_id", "vector", "floor", "block"))
+    found = meet(floored, F.sequence(F.lit(0), F.lit(shards - 1)))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

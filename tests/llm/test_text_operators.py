@@ -542,6 +542,15 @@ def test_vectors_of_another_length_take_no_part(spark):
     assert best == {(0, 1): (1, 16), (0, 2): (5, 2), (1, 1): (0, 16), (1, 2): (5, 4), (5, 1): (1, 4), (5, 2): (0, 2)}
 
 
+def test_vector_search_sends_no_shard_or_block_to_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(topk_search, "SHARD_ROWS", 20)
+    data = spark.range(200).selectExpr("id AS vec_id", "array(float(id % 7), float(id % 11)) AS embedding")
+    found = topk_search.search_top_k(data, F.col("vec_id") % 10 == 0)
+    assert found.count() == 100
+    # A join could broadcast the queries once for every shard.
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 # --- the pipeline
 
 
