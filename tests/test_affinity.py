@@ -1,6 +1,8 @@
 """Purchases that follow another one, and items with common buyers, against plain counting."""
 
 import datetime as dt
+import random
+import re
 from bisect import bisect_right
 
 import pytest
@@ -82,3 +84,24 @@ def test_recommendations_skip_what_was_bought(spark):
     assert found == [("x", 1, "pan", 0.707107), ("y", 1, "cup", 0.5), ("z", 1, "tea", 0.5)]
     assert sorted(tuple(r) for r in affinity.recommended_items(df.union(df), n=1).collect()) == found
     assert affinity.recommended_items(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("at_once", [3, 50, 2_000_000])
+def test_recommendations_in_blocks_shuffle_no_score_of_every_item(spark, monkeypatch, at_once):
+    rng = random.Random(4)
+    bought = {(f"c{rng.randrange(30)}", f"i{int(rng.random() ** 2 * 25):02d}") for _ in range(220)}
+    data = spark.createDataFrame(sorted(bought), "customerId string, itemPurchased string")
+    whole = {(r.customerId, r.rank): (r.item, r.score) for r in affinity.recommended_items(data).collect()}
+    for name, value in {"SCORED_ENTRIES": 40, "SCORED_NEIGHBOURS": 100, "ADDED_AT_ONCE": at_once}.items():
+        monkeypatch.setattr(affinity, name, value)
+    df = affinity.recommended_items(data)
+    assert {(r.customerId, r.rank): (r.item, r.score) for r in df.collect()} == whole
+
+    buyers = {i: {c for c, other in bought if other == i} for _, i in bought}
+    for customer in {c for c, _ in bought}:
+        has = {i for c, i in bought if c == customer}
+        scores = {i: round(sum(len(b & buyers[h]) / (len(b) * len(buyers[h])) ** 0.5 for h in has), 6) for i, b in buyers.items() if i not in has}
+        best = sorted((i for i in scores if scores[i] > 0), key=lambda i: (-scores[i], i))[:5]
+        assert [whole[customer, rank + 1] for rank in range(len(best))] == [(i, pytest.approx(scores[i], abs=1.1e-6)) for i in best]
+    # Customers and items only meet inside tasks.
+    assert not re.search(r"hashpartitioning\(customerId#\d+L?, other#", df._jdf.queryExecution().executedPlan().toString())
