@@ -15,6 +15,8 @@ from shopflow.sinks import destinations as d
 from shopflow.sources.topic import filter_decoded, read_topic
 
 _QUARANTINED = "quarantined"
+# Up to so many erased records are sent to every task, so the outputs need no shuffle.
+FEW_RECORDS = 1_000_000
 # Where an erasure stores what is left of the batches that it rewrites, and the tables it works on.
 _ERASING = "erasing"
 _ERASABLE = [(d.OUTPUTS, d.OUTPUTS_SCHEMA, ("destination",)), (d.AUDIT, d.AUDIT_SCHEMA, ()), (d.TRACE, d.TRACE_SCHEMA, ("label",))]
@@ -80,6 +82,12 @@ def finish_erasing(spark: SparkSession, root: str) -> None:
         spark.createDataFrame([], schema).write.mode("overwrite").parquet(rests)
 
 
+def erased_ids(records: DataFrame) -> DataFrame:
+    """The ids of ``records``, stored, and few enough ones marked for broadcasting."""
+    ids = reliable_checkpoint(records.select("record_id").distinct())
+    return F.broadcast(ids) if ids.count() <= FEW_RECORDS else ids
+
+
 def erase_records(records: DataFrame, root: str) -> None:
     """Remove the rows of ``records(record_id)`` from the destinations and the trace under ``root``.
 
@@ -90,7 +98,7 @@ def erase_records(records: DataFrame, root: str) -> None:
     """
     spark = records.sparkSession
     finish_erasing(spark, root)
-    records = reliable_checkpoint(records)
+    records = erased_ids(records)
     for name, schema, _ in _ERASABLE:
         path = os.path.join(root, name)
         if not exists(spark, path):
@@ -99,7 +107,7 @@ def erase_records(records: DataFrame, root: str) -> None:
         touched = [batch_id for (batch_id,) in stored.join(records, "record_id", "left_semi").select("batch_id").distinct().collect()]
         if touched:
             rest = stored.filter(F.col("batch_id").isin(touched)).join(records, "record_id", "left_anti")
-            rest.write.mode("overwrite").parquet(os.path.join(root, _ERASING, f"{name}_rests"))
+            rest.write.mode("overwrite").parquet(os.path.join(root, _ERASING, f"{name}_rests"), compression=d.STORED_AS)
             batches = spark.createDataFrame([(batch_id,) for batch_id in touched], "batch_id bigint")
             batches.write.mode("overwrite").parquet(os.path.join(root, _ERASING, f"{name}_batches"))
     finish_erasing(spark, root)

@@ -96,6 +96,17 @@ def test_an_erasure_that_ends_midway_loses_no_other_row(spark, small_dir, monkey
     assert left.count() == 0
 
 
+def test_outputs_are_not_shuffled_to_erase_few_records(spark, monkeypatch):
+    outputs = spark.range(10**7).withColumnRenamed("id", "record_id")  # only planned, never run
+    plan = lambda ids: outputs.join(ids, "record_id", "left_anti")._jdf.queryExecution().executedPlan().toString()
+    records = spark.createDataFrame([(1,), (1,), (2,)], "record_id bigint").repartition(2)
+    # Whatever size Spark expects them to have.
+    monkeypatch.setattr(upkeep, "reliable_checkpoint", lambda df: df.union(outputs.filter("record_id < 0")))
+    assert "BroadcastHashJoin" in plan(upkeep.erased_ids(records))
+    monkeypatch.setattr(upkeep, "FEW_RECORDS", 1)
+    assert "SortMergeJoin" in plan(upkeep.erased_ids(records))
+
+
 def test_customer_of_a_record(spark):
     # Payloads made up for this test.
     rows = [
