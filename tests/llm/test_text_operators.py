@@ -88,6 +88,25 @@ def test_ids_are_those_of_the_tokenizer():
             assert np.frombuffer(data, dtype="<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
 
 
+def test_plain_words_reach_the_model_without_the_tokenizers_preparation():
+    from tokenizers import Tokenizer
+
+    with open(tokenizer("word_bpe_49k.json"), encoding="utf-8") as source:
+        definition = source.read()
+    whole, ids_of, prepared = Tokenizer.from_str(definition), packing.WordIds(definition), []
+
+    class Recording:
+        def encode_batch_fast(self, words, **options):
+            prepared.extend(words)
+            return whole.encode_batch_fast(words, **options)
+
+    ids_of.whole = Recording()
+    texts = ["Éléphant,", "END!?", "straße", "it's", "end", "ÿ$$.", "x2", "a"]
+    for text, data in zip(texts, ids_of.of(texts)):
+        assert np.frombuffer(data, dtype="<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+    assert prepared == ["it's", "x2"]
+
+
 def test_plan_is_best_fit_decreasing():
     rng = random.Random(5)
     counts = {rng.randint(1, 40): rng.randint(1, 30) for _ in range(15)}
