@@ -49,7 +49,7 @@ _SWEEPS, _TURNS = 12, 4
 # Pairs of tokens that a task holds before it passes on their counts, and tokens from which a unit's neighbours stay in several rows.
 _HELD_PAIRS, _CROWDED = 2_000_000, 100_000
 # Numbers that a task holds at once while it looks for the best classes.
-_HELD_NUMBERS = 2_000_000
+_HELD_NUMBERS = 200_000
 # Counts up to this one gain likelihood by a table.
 _TABLED_STEPS = 16
 _NEIGHBOURS = "unit int, part int, others binary, times binary"
@@ -241,26 +241,38 @@ def step_gains(between: np.ndarray) -> np.ndarray:
     return np.stack([_xlogx(between + n) - _xlogx(between) for n in range(1, most + 1)])
 
 
+def _add_cells(
+    gain: np.ndarray, counts: np.ndarray, chosen: np.ndarray, change: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+) -> None:
+    """Adds to each unit's row of ``gain`` what each ``chosen`` cell of ``counts`` changes there, for so many cells at once as fit ``_HELD_NUMBERS``."""
+    unit, beside = np.nonzero(chosen)
+    step = max(1, _HELD_NUMBERS // gain.shape[1])
+    for at in range(0, len(unit), step):
+        some, others = unit[at : at + step], beside[at : at + step]
+        starts = np.flatnonzero(np.diff(some, prepend=-1))
+        gain[some[starts]] += np.add.reduceat(change(some, others, counts[some, others]), starts, axis=0)
+
+
 def best_classes(
-    between: np.ndarray, old: np.ndarray, out: np.ndarray, into: np.ndarray, itself: np.ndarray, gains: np.ndarray | None = None
+    between: np.ndarray, old: np.ndarray, out: np.ndarray, into: np.ndarray, itself: np.ndarray, gains: tuple[np.ndarray, np.ndarray] | None = None
 ) -> np.ndarray:
     """The class with which the class bigrams become likeliest if one unit alone moves, for each of several units.
 
     ``out`` and ``into`` count a unit's neighbours after and before it by class,
     without the unit ``itself``. The last class is only left, never joined.
-    ``gains`` are the ``step_gains`` of ``between``, for callers with many units.
+    ``gains`` are the ``step_gains`` of ``between`` turned over and as it is, for callers with many units.
+    Most units have few neighbours, so the work follows their number and not that of all pairs of classes.
     """
     each = np.arange(len(old))
     gain = np.zeros(out.shape)
-    gains = step_gains(between) if gains is None else gains
-    for table, steps, mine, theirs in ((between.T, gains.transpose(0, 2, 1), out, into), (between, gains, into, out)):
+    gains = gains or (step_gains(between.T), step_gains(between))
+    for table, steps, mine, theirs in ((between.T, gains[0], out, into), (between, gains[1], into, out)):
         # Most counts are small. Away from the unit's own class, they gain what the steps say.
         few = np.where(mine <= len(steps), mine, 0)
         few[each, old] = 0
-        for n, step in enumerate(steps, start=1):
-            same = few == n
-            if same.any():
-                gain += same.astype(float) @ step
+        # Neighbours met once are the most, and one product adds them all.
+        gain += (few == 1).astype(float) @ steps[0]
+        _add_cells(gain, few, few > 1, lambda unit, beside, n: steps[n.astype(np.int64) - 1, beside])
         # Where the unit is already, its neighbours count in the table.
         unit, beside = np.nonzero(few)
         n, home = few[unit, beside], old[unit]
@@ -268,26 +280,28 @@ def best_classes(
         change = _xlogx(with_it) - _xlogx(with_it - n) - steps[n.astype(np.int64) - 1, beside, home]
         gain[each, old] += np.bincount(unit, weights=change, minlength=len(old))
 
-        unit, beside = np.nonzero(mine - few)
-        # Row by row, the counts of all classes with one neighbouring class, less what the unit itself adds.
-        base, n = table[beside], mine[unit, beside]
-        base[np.arange(len(unit)), old[unit]] -= n
-        own = np.flatnonzero(beside == old[unit])
-        base[own] -= theirs[unit[own]]
-        base[own, old[unit[own]]] -= itself[unit[own]]
-        change = _xlogx(base + n[:, None]) - _xlogx(base)
-        some, starts = np.unique(unit, return_index=True)
-        if len(some):
-            gain[some] += np.add.reduceat(change, starts, axis=0)
-    corner = np.tile(np.diag(between), (len(old), 1))
-    corner[each, old] -= out[each, old] + into[each, old] + itself
-    again = itself[:, None]
-    gain += _xlogx(corner + out + into + again) - _xlogx(corner + out) - _xlogx(corner + into) + _xlogx(corner)
+        def changed(unit: np.ndarray, beside: np.ndarray, n: np.ndarray) -> np.ndarray:
+            # Row by row, the counts of all classes with one neighbouring class, less what the unit itself adds.
+            base = table[beside]
+            base[np.arange(len(unit)), old[unit]] -= n
+            own = np.flatnonzero(beside == old[unit])
+            base[own] -= theirs[unit[own]]
+            base[own, old[unit[own]]] -= itself[unit[own]]
+            return _xlogx(base + n[:, None]) - _xlogx(base)
+
+        _add_cells(gain, mine, mine > few, changed)
+    # A class's count with itself gains apart from that only if the unit stands on both sides of it, or beside itself.
+    unit, joined = np.nonzero(((out > 0) & (into > 0)) | (itself > 0)[:, None])
+    after, before, again = out[unit, joined], into[unit, joined], itself[unit]
+    corner = between[joined, joined] - np.where(joined == old[unit], after + before + again, 0)
+    gain[unit, joined] += _xlogx(corner + after + before + again) - _xlogx(corner + after) - _xlogx(corner + before) + _xlogx(corner)
     for sums, mine in ((between.sum(axis=1), out), (between.sum(axis=0), into)):
+        # Units that occur equally often change the classes' sums alike, except for their own class.
         number = mine.sum(axis=1) + itself
-        rest = np.tile(sums, (len(old), 1))
-        rest[each, old] -= number
-        gain -= _xlogx(rest + number[:, None]) - _xlogx(rest)
+        numbers, alike = np.unique(number, return_inverse=True)
+        gain -= (_xlogx(sums + numbers[:, None]) - _xlogx(sums))[alike]
+        home = sums[old]
+        gain[each, old] += _xlogx(home + number) - 2 * _xlogx(home) + _xlogx(home - number)
     return gain[:, :-1].argmax(axis=1)
 
 
@@ -302,8 +316,8 @@ def _by_class(batch: pa.RecordBatch, classes: np.ndarray, n_classes: int) -> tup
 
 
 def _slices(batch: pa.RecordBatch, n_classes: int) -> Iterator[pa.RecordBatch]:
-    """So few units at once that their neighbours by pairs of classes fit ``_HELD_NUMBERS``."""
-    step = max(1, _HELD_NUMBERS // n_classes**2)
+    """So few units at once that their neighbours by class fit ``_HELD_NUMBERS``."""
+    step = max(1, _HELD_NUMBERS // n_classes)
     return (batch.slice(start, step) for start in range(0, batch.num_rows, step))
 
 
@@ -326,7 +340,7 @@ def _summed(classes: np.ndarray, n_classes: int) -> Callable[[Iterator[pa.Record
 
 def _moves(classes: np.ndarray, between: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gains = step_gains(between)
+        gains = step_gains(between.T), step_gains(between)
         for batch in batches:
             for some in _slices(batch, len(between)):
                 unit, out, into, itself = _by_class(some, classes, len(between))

@@ -299,6 +299,20 @@ def test_one_unit_moves_to_the_likeliest_class(monkeypatch, tabled):
         assert found[unit] == np.argmax(tried)
 
 
+def test_units_with_few_neighbours_need_few_logarithms(monkeypatch):
+    rng = np.random.default_rng(4)
+    units, classes = 400, 41
+    between, old = rng.integers(50, 900, (classes, classes)).astype(float), rng.integers(0, classes, units)
+    out, into = np.zeros((2, units, classes))
+    out[np.arange(units), rng.integers(0, classes, units)] = into[np.arange(units), rng.integers(0, classes, units)] = 3
+    gains, numbers, xlogx = (class_ngrams.step_gains(between.T), class_ngrams.step_gains(between)), [], class_ngrams._xlogx
+    monkeypatch.setattr(class_ngrams, "_xlogx", lambda x: numbers.append(np.size(x)) or xlogx(x))
+    found = class_ngrams.best_classes(between, old, out, into, np.zeros(units), gains)
+    assert sum(numbers) < units * classes
+    alone = [class_ngrams.best_classes(between, *(x[i : i + 1] for x in (old, out, into, np.zeros(units))), gains)[0] for i in range(units)]
+    assert found.tolist() == alone
+
+
 def test_moved_units_change_the_class_table_as_a_new_count_does(spark, monkeypatch):
     monkeypatch.setattr(class_ngrams, "_HELD_PAIRS", 100)
     docs = spark.createDataFrame([(text_of(i, 30),) for i in range(40)], "text string").repartition(3)
