@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.words import text_slices
+from shopflow.llm.words import ROW_SLICE_BYTES, releasing_memory, text_slices
 from shopflow.session import reliable_checkpoint
 
 UNDETERMINED = "und"
@@ -107,9 +107,10 @@ class LanguageModel(NamedTuple):
         columns = [c for c in docs.columns if c not in added]
         fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name in columns)
 
+        @releasing_memory
         def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parser = self.parser()
-            for batch in text_slices(batches):
+            for batch in text_slices(batches, most=ROW_SLICE_BYTES):
                 best, score, mean = parser.judge(batch.column("text"))
                 names = pa.array([*self.languages, UNDETERMINED]).take(pa.array(best))
                 yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in columns} | {"lang_pred": names, "score": pa.array(score), "phrase_letters": pa.array(mean)})

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.operators.components import connected_components
-from shopflow.llm.words import split_words, text_slices
+from shopflow.llm.words import ROW_SLICE_BYTES, releasing_memory, split_words, text_slices
 from shopflow.session import reliable_checkpoint
 
 # With these bands, a pair at a similarity of 0.85 is missed with a chance of 1 in 80,000, at 0.8 of 1 in 1,300.
@@ -75,10 +75,11 @@ def circulant_minhash(shingles: np.ndarray, coordinates: int) -> np.ndarray:
 
 
 def _signatures(words_each: int, bands: int, band_rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    @releasing_memory
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
 
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, most=ROW_SLICE_BYTES):
             keys, sizes, buckets = [], [], []
             for shingles in shingle_sets(batch.column("text"), words_each):
                 sizes.append(len(shingles))
@@ -139,6 +140,7 @@ def joining_links(sets: list[np.ndarray], percent: int, left: np.ndarray | None
 
 
 def _verify(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    @releasing_memory
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted by unit of work."""
         unit, rows = None, []
@@ -193,8 +195,9 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80, ban
     units = units.select("set_key", "bucket", "chunk", other.alias("other"))
     units = reliable_checkpoint(units.select("set_key", "bucket", "chunk", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high")))
 
+    @releasing_memory
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, most=ROW_SLICE_BYTES):
             shingles = [s.tobytes() for s in shingle_sets(batch.column("text"), words_each)]
             yield pa.RecordBatch.from_arrays([batch.column("set_key"), pa.array(shingles, type=pa.binary())], names=["set_key", "shingles"])
 

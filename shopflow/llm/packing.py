@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.llm.words import split_words, text_slices
+from shopflow.llm.words import ROW_SLICE_BYTES, releasing_memory, split_words, text_slices
 from shopflow.session import reliable_checkpoint
 
 SEQUENCE_LENGTH = 4096
@@ -128,13 +128,14 @@ class WordIds:
 
 
 def _cut(definition: str, sequence_length: int, end_id: int, with_ids: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    @releasing_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import os
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         ids_of = WordIds(definition)
         end = np.array([end_id], dtype="<u4")
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, most=ROW_SLICE_BYTES):
             words = split_words(batch.column("text"), lower=False)
             flat, firsts, sizes = ids_of.find(words.distinct.cast(pa.string()))
             out: dict[str, list] = {k: [] for k in ("doc_id", "piece", "start", "length", "ids_crc32", "ids")}

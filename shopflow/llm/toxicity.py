@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.words import Words, split_words, text_slices
+from shopflow.llm.words import ROW_SLICE_BYTES, Words, releasing_memory, split_words, text_slices
 from shopflow.session import reliable_checkpoint
 
 WINDOW = 40
@@ -44,7 +44,7 @@ TRAINING_DOCUMENTS = 12_000
 MOST_TERMS, LEAST_ODDS = 2_000, 1.5
 # A term must follow half as many different words as it has toxic documents, or half of this.
 MOST_SETTINGS = 32
-_STATES, _REMEMBERED = 50_000, 500_000
+_STATES, _REMEMBERED = 50_000, 150_000
 _QUOTES = '"“”„«»'
 
 
@@ -210,6 +210,7 @@ def _quoted(places: np.ndarray, marked: list[tuple[int, str]], window: int) -> n
     return inside
 
 
+@releasing_memory
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many toxic and other documents hold each word and each beginning of a word.
 
@@ -297,9 +298,10 @@ def fit_scale(strength: np.ndarray, toxic: np.ndarray) -> Scale:
 
 
 def _strengths(lexicon: Lexicon, columns: list[str], scale: Scale | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    @releasing_memory
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = LexiconAutomaton(lexicon)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, most=ROW_SLICE_BYTES):
             strength = window_strengths(split_words(batch.column("text")), automaton)
             found = {"strength": pa.array(strength)} | ({"score": pa.array(scale.of(strength))} if scale else {})
             yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in columns} | found)

@@ -9,7 +9,9 @@ done once for each distinct word and everything per occurrence stays in numpy.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +26,8 @@ _LOWER[65:91] += 32
 
 # Text bytes handled at once. One longer text is still taken whole.
 SLICE_BYTES = 4 << 20
+# For steps that judge each text by itself. Counting steps shuffle less with larger slices; these only need more memory.
+ROW_SLICE_BYTES = 1 << 20
 
 
 class Words(NamedTuple):
@@ -36,16 +40,36 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.row_starts) - 1), np.diff(self.row_starts))
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that no slice of several rows holds over SLICE_BYTES of text."""
+def release_memory() -> None:
+    """Give freed memory back to the system; allocators keep most of it for later, while other processes may need it now."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
+def releasing_memory(process: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``process``, and then a release of its memory: Spark keeps the Python process of a task for later tasks."""
+
+    @wraps(process)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from process(batches)
+        release_memory()
+
+    return run
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that no slice of several rows holds over ``most`` bytes of text; memory is released after each."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes, dtype=np.int64)
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
+            stop = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
             yield batch.slice(start, stop - start)
+            release_memory()
             start = stop
 
 

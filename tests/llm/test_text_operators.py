@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 from itertools import combinations
 
@@ -48,6 +49,30 @@ def test_words_are_split_at_ascii_white_space_only():
     assert per_row == [["one", "two", "three"], [], [], ["a b\x1cc", "d"], ["É"]]
 
 
+@pytest.mark.parametrize("step", ["toxicity", "near_duplicates", "packing"])
+def test_steps_that_judge_each_text_hold_little_of_a_batch_at_once(step):
+    texts = [text_of(i, 800) for i in range(20)] * 80  # over 7 MB
+    ids = pa.array(range(len(texts)))
+    batch = pa.RecordBatch.from_pydict({"doc_id": ids, "text": pa.array(texts), "id": ids, "hash": ids})
+    if step == "toxicity":
+        process = toxicity._strengths(toxicity.Lexicon({"sol": 1.0}, frozenset()), ["doc_id"])
+    elif step == "near_duplicates":
+        process = near_duplicates._signatures(5, 1, 1)
+    else:
+        with open(tokenizer("word_bpe_49k.json"), encoding="utf-8") as definition:
+            process = packing._cut(definition.read(), 4096, 1, False)
+    found = process(iter([batch]))
+    rows = next(found).num_rows  # what a task sets up once is not counted
+    tracemalloc.start()
+    try:
+        rows += sum(part.num_rows for part in found)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == len(texts)
+    assert peak < 28e6
+
+
 # --- packing
 
 
